@@ -104,3 +104,27 @@ def load_quarantine(cleaned: DataFrame, spec: TableSpec, table_name: str) -> Dat
 
     _, bad = split_quarantine(cleaned, spec)
     return bad.select(F.lit(table_name).alias("table_name"), spec.batch, spec.order_by, spec.key, "reason")
+
+
+# DuckDB statements of the same results, for the tests.
+HISTORY_FOR_TEXT_STORE_SQL = """
+SELECT id, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
+       strftime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at,
+       strftime(effective_start_date, '%Y-%m-%d %H:%M:%S') AS effective_start_date,
+       CASE WHEN isnan(budget) THEN NULL ELSE budget END AS budget,
+       CASE WHEN isnan(meeting_flag) THEN NULL ELSE meeting_flag END AS meeting_flag
+FROM lead_history
+"""
+
+INTEGRAL_IDS_SQL = """
+SELECT load_date, seq,
+""" + ",\n".join(
+    f"CASE WHEN isfinite({c}) AND {c} = floor({c}) AND abs({c}) < 9.2e18 THEN {c}::BIGINT END AS {c}"
+    for c in ("user_id", "area_id", "compound_id", "developer_id")
+) + "\nFROM lead_landing"
+
+TEXT_FILLED_SQL = """
+SELECT id, coalesce(location, '') AS location, coalesce(campaign, '') AS campaign, merged, budget,
+       date_of_last_contact
+FROM lead_history WHERE is_current
+"""

@@ -196,3 +196,17 @@ def rebuild_cache(cache_rows: DataFrame, corrector: Corrector, key: str, value:
     numbered = assign_dense_ids(answers, 1, [key], id_col="entry_no")
     numbered.select(key, value, "entry_no").write.parquet(path)
     return cache_rows.sparkSession.read.parquet(path)
+
+
+# DuckDB statements of the same results, for the tests.
+NON_BLANK_CALL_TIMES_SQL = """
+SELECT load_date, seq, best_time_to_call FROM lead_landing
+WHERE best_time_to_call IS NOT NULL AND best_time_to_call <> ''
+"""
+
+CALL_TIMES_LOOKED_UP_SQL = """
+WITH w AS (SELECT best_time_to_call AS k, arg_max(correction_best_time_to_call, entry_no) AS v
+           FROM call_time_cache GROUP BY best_time_to_call)
+SELECT l.load_date, l.seq, coalesce(w.v, l.best_time_to_call) AS value
+FROM lead_landing l LEFT JOIN w ON l.best_time_to_call = w.k
+"""

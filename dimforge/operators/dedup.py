@@ -84,3 +84,35 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of ``column`` (NULL included, compared exactly) with
     the number of rows holding each, as ``rows``."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# DuckDB statements of the same results over lead_landing, for the tests.
+_LEAD_LANDING_COLUMNS = (
+    "id, date_of_last_request, buyer, seller, best_time_to_call, budget, created_at, updated_at, "
+    "user_id, location, date_of_last_contact, status_name, commercial, merged, area_id, compound_id, "
+    "developer_id, meeting_flag, do_not_call, lead_type_id, customer_id, method_of_contact, "
+    "lead_source, campaign, lead_type, load_date"
+)
+
+FIRST_OF_EXACT_REPEATS_SQL = f"""
+SELECT id, load_date, min(seq) AS seq FROM lead_landing GROUP BY {_LEAD_LANDING_COLUMNS}
+"""
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT load_date, seq, id, count(*) OVER (PARTITION BY {_LEAD_LANDING_COLUMNS}) AS copies
+FROM lead_landing QUALIFY copies > 1
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT id, load_date, max(seq) AS seq FROM lead_landing WHERE id IS NOT NULL GROUP BY id, load_date
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT load_date, seq, id, count(*) OVER (PARTITION BY load_date, id) AS copies
+FROM lead_landing WHERE id IS NOT NULL
+QUALIFY copies > 1
+"""
+
+STATUS_FREQUENCIES_SQL = """
+SELECT status_name, count(*) AS rows FROM lead_landing GROUP BY status_name
+"""

@@ -140,3 +140,28 @@ def rekey(df: DataFrame, key: str = "id", order_by: str = "seq") -> DataFrame:
     """Move the business key to ``src_id`` and number rows 1..n by ``order_by``."""
     moved = df.withColumnRenamed(key, "src_id")
     return assign_dense_ids(moved, 1, [order_by], id_col=key, ordered=True)
+
+
+# DuckDB statements of the same results, for the tests.
+NEXT_SURROGATE_KEY_SQL = """
+SELECT 'lead_history' AS table_name, coalesce(max(id), 0) + 1 AS next_id FROM lead_history
+UNION ALL
+SELECT 'sale_history', coalesce(max(id), 0) + 1 FROM sale_history
+"""
+
+REKEYED_SALES_SQL = """
+SELECT row_number() OVER (ORDER BY seq) AS id, id AS src_id, load_date, seq
+FROM sale_landing WHERE load_date = (SELECT min(load_date) FROM sale_landing)
+"""
+
+ALLOCATED_KEYS_SQL = """
+WITH fresh AS (
+  SELECT DISTINCT id AS src_id FROM lead_landing
+  WHERE id IS NOT NULL AND id NOT IN (SELECT src_id FROM lead_history)),
+ranked AS (SELECT src_id, row_number() OVER (ORDER BY src_id) AS k FROM fresh),
+free AS (
+  SELECT n, row_number() OVER (ORDER BY n) AS k
+  FROM range(1, (SELECT count(*) FROM fresh) + (SELECT count(*) FROM lead_history) + 2) t(n)
+  WHERE n NOT IN (SELECT id FROM lead_history))
+SELECT r.src_id, f.n AS new_id FROM ranked r JOIN free f USING (k)
+"""

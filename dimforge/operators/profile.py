@@ -52,3 +52,25 @@ def table_shape(spark: SparkSession, steps: list[tuple[str, DataFrame]]) -> Data
     """Row and column counts of the table at each named step."""
     rows = [(name, df.count(), len(df.columns)) for name, df in steps]
     return spark.createDataFrame(rows, "step string, rows bigint, columns int")
+
+
+# DuckDB statements of the same results, for the tests.
+ROWS_BY_KEY_SQL = """
+SELECT id, load_date, seq FROM lead_landing ORDER BY id ASC NULLS LAST, load_date, seq
+"""
+
+FIRST_ROWS_SQL = """
+SELECT seq, id, location FROM lead_landing
+WHERE load_date = (SELECT min(load_date) FROM lead_landing) ORDER BY seq LIMIT 500
+"""
+
+LAST_NON_NULL_CALL_TIMES_SQL = """
+SELECT * FROM (SELECT load_date, seq, best_time_to_call FROM lead_landing
+               WHERE best_time_to_call IS NOT NULL ORDER BY load_date DESC, seq DESC LIMIT 20)
+ORDER BY load_date, seq
+"""
+
+KEY_HISTORY_SQL = """
+SELECT * FROM lead_history
+WHERE src_id = (SELECT min(src_id) FROM lead_history WHERE version_id = 3)
+"""

@@ -126,3 +126,77 @@ def unmatched_sales(lead_history: DataFrame, sale_history: DataFrame) -> DataFra
     leads = current_rows(lead_history).select(F.col("src_id").alias("lead_id")).distinct()
     sales = current_rows(sale_history).select(F.col("src_id").alias("sale_id"), "lead_id", "actual_value")
     return sales.join(leads, "lead_id", "left_anti").select("sale_id", "lead_id", "actual_value")
+
+
+# DuckDB statements of the same results, over tables registered under their
+# own names; the tests compare the Spark jobs with them.
+CURRENT_LEADS_SQL = """
+SELECT src_id AS id, date_of_last_request, buyer, seller, best_time_to_call, budget, created_at,
+       updated_at, user_id, location, date_of_last_contact, status_name, commercial, merged, area_id,
+       compound_id, developer_id, meeting_flag, do_not_call, lead_type_id, customer_id,
+       method_of_contact, lead_source, campaign, lead_type
+FROM lead_history WHERE is_current
+"""
+
+CURRENT_SALES_SQL = """
+SELECT src_id AS id, lead_id, unit_value, unit_location, expected_value, actual_value,
+       date_of_reservation, reservation_update_date, date_of_contraction, property_type_id, area_id,
+       compound_id, sale_category, years_of_payment, property_type
+FROM sale_history WHERE is_current
+"""
+
+SALES_METRICS_SQL = """
+SELECT lead_id, count(*) AS sales_count, avg(unit_value) AS avg_unit_value,
+       avg(actual_value) AS avg_actual_value, avg(expected_value) AS avg_expected_value,
+       avg(actual_value - expected_value) AS avg_variance_value
+FROM sale_history WHERE is_current AND lead_id IS NOT NULL GROUP BY lead_id
+"""
+
+SALE_ARRAYS_SQL = """
+SELECT lead_id,
+       to_json(list_sort(list(DISTINCT property_type), 'ASC', 'NULLS FIRST'))::VARCHAR AS property_types,
+       to_json(list_sort(list(DISTINCT src_id), 'ASC', 'NULLS FIRST'))::VARCHAR AS sale_ids
+FROM sale_history WHERE is_current AND lead_id IS NOT NULL GROUP BY lead_id
+"""
+
+LEAD_SALE_SUMMARY_SQL = """
+WITH l AS (SELECT * FROM lead_history WHERE is_current),
+     s AS (SELECT * FROM sale_history WHERE is_current)
+SELECT l.src_id AS lead_id,
+       CASE WHEN count(s.lead_id) = 0 THEN '[null]'
+            ELSE to_json(list_sort(list(DISTINCT s.src_id), 'ASC', 'NULLS FIRST'))::VARCHAR END AS sales_ids,
+       any_value(l.location) AS location, any_value(l.status_name) AS status_name,
+       any_value(l.method_of_contact) AS method_of_contact, any_value(l.campaign) AS campaign,
+       CASE WHEN any_value(l.created_at) IS NULL THEN NULL
+            WHEN any_value(l.updated_at) IS NULL OR any_value(l.updated_at) < any_value(l.created_at) THEN 0
+            ELSE date_sub('day', any_value(l.created_at), any_value(l.updated_at)) END AS time_from_created,
+       count(s.lead_id) AS sales_count,
+       avg(s.unit_value) AS avg_unit_value, avg(s.actual_value) AS avg_actual_value,
+       avg(s.expected_value) AS avg_expected_value,
+       avg(s.actual_value - s.expected_value) AS avg_variance_value,
+       CASE WHEN count(s.lead_id) = 0 THEN '[null]'
+            ELSE to_json(list_sort(list(DISTINCT s.property_type), 'ASC', 'NULLS FIRST'))::VARCHAR END AS property_types
+FROM l LEFT JOIN s ON l.src_id = s.lead_id
+GROUP BY l.id, l.src_id
+"""
+
+LEADS_WITH_SALES_SQL = """
+SELECT l.src_id AS lead_id, s.src_id AS sale_id, s.property_type
+FROM (SELECT src_id FROM lead_history WHERE is_current) l
+LEFT JOIN (SELECT * FROM sale_history WHERE is_current) s ON l.src_id = s.lead_id
+"""
+
+UNMATCHED_SALES_SQL = """
+SELECT s.src_id AS sale_id, s.lead_id, s.actual_value
+FROM sale_history s
+WHERE s.is_current AND (s.lead_id IS NULL OR s.lead_id NOT IN
+      (SELECT src_id FROM lead_history WHERE is_current))
+"""
+
+ELAPSED_DAYS_SQL = """
+SELECT id,
+       CASE WHEN created_at IS NULL THEN NULL
+            WHEN updated_at IS NULL OR updated_at < created_at THEN 0
+            ELSE date_sub('day', created_at, updated_at) END AS days
+FROM lead_history WHERE is_current
+"""

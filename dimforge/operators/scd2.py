@@ -254,3 +254,37 @@ def history_integrity(history: DataFrame, table_name: str) -> DataFrame:
         "check_name",
         F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"),
     )
+
+
+# DuckDB statements of the same results, for the tests.
+LEADS_VALID_AT_SQL = """
+SELECT src_id, version_id, status_name, updated_at FROM lead_history
+WHERE effective_start_date <= TIMESTAMP '2025-07-01 00:00:00'
+  AND (effective_end_date IS NULL OR TIMESTAMP '2025-07-01 00:00:00' < effective_end_date)
+"""
+
+_INTEGRITY_TEMPLATE = """
+WITH h AS (SELECT * FROM {t}),
+k AS (SELECT src_id, count(*) FILTER (WHERE is_current) AS cur FROM h GROUP BY src_id),
+ne AS (SELECT * FROM h WHERE effective_start_date IS NOT NULL
+       AND (effective_end_date IS NULL OR effective_end_date > effective_start_date)),
+v AS (SELECT src_id, version_id,
+             row_number() OVER (PARTITION BY src_id ORDER BY effective_start_date, version_id, id) AS rn FROM h)
+SELECT '{t}' AS table_name, 'duplicate_id' AS check_name,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM h GROUP BY id HAVING count(*) > 1)) AS violations
+UNION ALL SELECT '{t}', 'multiple_current', (SELECT count(*) FROM k WHERE cur > 1)
+UNION ALL SELECT '{t}', 'no_current', (SELECT count(*) FROM k WHERE cur = 0)
+UNION ALL SELECT '{t}', 'open_closed', (SELECT count(*) FROM h WHERE (is_current AND effective_end_date IS NOT NULL)
+                                        OR (NOT is_current AND effective_end_date IS NULL))
+UNION ALL SELECT '{t}', 'bad_interval', (SELECT count(*) FROM h WHERE effective_end_date <= effective_start_date)
+UNION ALL SELECT '{t}', 'overlap', (SELECT count(*) FROM ne a JOIN ne b ON a.src_id = b.src_id AND a.id < b.id
+                                    AND greatest(a.effective_start_date, b.effective_start_date)
+                                        < least(coalesce(a.effective_end_date, TIMESTAMP '9999-12-31'),
+                                                coalesce(b.effective_end_date, TIMESTAMP '9999-12-31')))
+UNION ALL SELECT '{t}', 'version_gap', (SELECT count(DISTINCT src_id) FROM v WHERE version_id IS DISTINCT FROM rn)
+"""
+
+HISTORY_INTEGRITY_SQL = (
+    "SELECT * FROM (" + _INTEGRITY_TEMPLATE.format(t="lead_history") + ") UNION ALL SELECT * FROM ("
+    + _INTEGRITY_TEMPLATE.format(t="sale_history") + ")"
+)

@@ -123,3 +123,7 @@ def bootstrap_workbooks(spark: SparkSession, rows: DataFrame, out_dir: str) -> D
         n = spark.read.parquet(path).count()
         report.append((file_name, path, n, len(cols)))
     return spark.createDataFrame(report, "file_name string, table_path string, rows bigint, columns int")
+
+
+# DuckDB statement of extract_snapshot with only_current, for the tests.
+CURRENT_LEAD_ROWS_SQL = "SELECT * FROM lead_history WHERE is_current"

@@ -90,12 +90,14 @@ class HistoryStore:
         not_current = ~F.coalesce(F.col("is_current"), F.lit(False))
         parts_ddl = f"{self.ddl}, _kind string"
         out = base.where(not_current)
-        closed_paths = [f"{r['run_path']}/parts" for r in commits]
-        closed = self.spark.read.schema(parts_ddl).parquet(*closed_paths).where(F.col("_kind") == "closed")
+        # Each run folder is its own partitioned table, read one by one.
+        for r in commits:
+            parts = self.spark.read.schema(parts_ddl).parquet(f"{r['run_path']}/parts")
+            out = out.unionByName(parts.where(F.col("_kind") == "closed").select(*cols))
         latest = commits[-1]["run_path"]
         kept = self.spark.read.schema(parts_ddl).parquet(f"{latest}/parts").where(F.col("_kind") == "kept")
         new = self.spark.read.schema(self.ddl).parquet(f"{latest}/new")
-        return out.unionByName(closed.select(*cols)).unionByName(kept.select(*cols)).unionByName(new.select(*cols))
+        return out.unionByName(kept.select(*cols)).unionByName(new.select(*cols))
 
     def new_run(self, load_date) -> str:
         return f"{self.root}/runs/{load_date}-{uuid.uuid4().hex[:12]}"
