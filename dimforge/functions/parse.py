@@ -46,6 +46,33 @@ def _ntz_from_pattern(s: Column, pattern: str) -> Column:
     return F.when(F.try_to_timestamp(s, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(s, F.lit(pattern)))
 
 
+# Shape of the unified text, and the layouts (from DATE_LAYOUTS, in order)
+# that can match it.  Dispatching on the shape first means each value is
+# tried against at most two layouts instead of all of them.
+_TIME = r"( \d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?( ?[AaPp][Mm])?)?$"
+_SHAPES = [
+    (r"^\d{4} \d{1,2} \d{1,2}" + _TIME, ["yyyy M d"]),
+    (r"^\d{1,2} \d{1,2} \d{4}" + _TIME, ["d M yyyy", "M d yyyy"]),
+    (r"^\d{1,2} \p{L}+ \d{4}" + _TIME, ["d MMM yyyy", "d MMMM yyyy"]),
+    (r"^\p{L}+ \d{1,2} \d{4}" + _TIME, ["MMM d yyyy", "MMMM d yyyy"]),
+    (r"^\d{1,2} \d{1,2} \d{2}" + _TIME, ["d M yy", "M d yy"]),
+]
+
+
+def _parse_spaced(spaced: Column) -> Column:
+    twelve_hour = spaced.rlike(r"(?i)[ap]m$")
+    out = F.lit(None).cast("timestamp_ntz")
+    for shape, layouts in reversed(_SHAPES):
+        h24 = F.coalesce(*[_ntz_from_pattern(spaced, layout + TIME_SUFFIXES[0]) for layout in layouts])
+        h12 = F.coalesce(*[_ntz_from_pattern(spaced, layout + TIME_SUFFIXES[1]) for layout in layouts])
+        out = F.when(spaced.rlike(shape), F.when(twelve_hour, h12).otherwise(h24)).otherwise(out)
+    return out
+
+
+def _spaced(s: Column) -> Column:
+    return trim_ws(F.regexp_replace(s, "(?U)[-/_," + WS[1:-1] + "]+", " "))
+
+
 def parse_dates(c) -> Column:
     """Parse date text in mixed layouts to ``timestamp_ntz``.
 
@@ -56,15 +83,33 @@ def parse_dates(c) -> Column:
     wins, each with an optional 24-hour or a 12-hour time.
     """
     s = trim_ws(_col(c).cast("string"))
-    spaced = trim_ws(F.regexp_replace(s, "(?U)[-/_," + WS[1:-1] + "]+", " "))
-    candidates = [_ntz_from_pattern(spaced, layout + suffix) for layout in DATE_LAYOUTS for suffix in TIME_SUFFIXES]
     return (
         F.when(s.isNull() | F.lower(s).isin(MISSING_WORDS), F.lit(None).cast("timestamp_ntz"))
         .when(s.rlike(_ISO_HEAD), _iso(s))
-        .otherwise(F.coalesce(*candidates))
+        .otherwise(_parse_spaced(_spaced(s)))
     )
 
 
+def parse_date_columns(df, columns: list[str]):
+    """``parse_dates`` over several columns of ``df``, as successive
+    projections so each step's expression stays small: trimmed text, then
+    unified separators, then the parse."""
+    present = [c for c in columns if c in df.columns]
+    if not present:
+        return df
+    df = df.withColumns({f"_d_{c}": trim_ws(F.col(c).cast("string")) for c in present})
+    df = df.withColumns({f"_ds_{c}": _spaced(F.col(f"_d_{c}")) for c in present})
+    parsed = {}
+    for c in present:
+        s = F.col(f"_d_{c}")
+        parsed[c] = (
+            F.when(s.isNull() | F.lower(s).isin(MISSING_WORDS), F.lit(None).cast("timestamp_ntz"))
+            .when(s.rlike(_ISO_HEAD), _iso(s))
+            .otherwise(_parse_spaced(F.col(f"_ds_{c}")))
+        )
+    return df.withColumns(parsed).drop(*[f"_d_{c}" for c in present], *[f"_ds_{c}" for c in present])
+
+
 def _iso(s: Column) -> Column:
     # An instant with a zone becomes its UTC wall-clock time, independent of
     # the session time zone; text without a zone is read as written.

@@ -41,10 +41,9 @@ def clean_text_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def type_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse dates and flags, make integral ids bigint and NaN NULL."""
+    df = P.parse_date_columns(df, spec.dates)
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = {}
-    for c in spec.dates:
-        cols[c] = P.parse_dates(F.col(c))
     for c in spec.booleans:
         cols[c] = P.parse_booleans(F.col(c), types.get(c))
     for c in spec.integral_ids:
