@@ -145,7 +145,11 @@ def correct_with_cache(df: DataFrame, column: str, corrector: Corrector, cache:
     takes it; a failed call leaves the value unchanged.  A second run over
     the same values makes no calls.
     """
-    misses = cache_misses(df, column, cache.winners(), cache.key, cache.value)
+    # Distinct values are computed once and checkpointed: the blank filter
+    # of the miss search would otherwise be pushed into ``df``'s projection
+    # and evaluate an expensive cleansing expression several times per row.
+    values = df.select(column).distinct().checkpoint()
+    misses = cache_misses(values, column, cache.winners(), cache.key, cache.value)
     answers = apply_to_values(misses, column, corrector, "_answer", batch_size, strict=False)
     fresh = answers.where(F.col("_answer").isNotNull()).select(
         F.col(column).alias(cache.key), F.col("_answer").alias(cache.value)

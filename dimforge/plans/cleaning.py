@@ -27,6 +27,16 @@ TEXT_STEPS = [
 ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy row work when the input
+    has fewer partitions than the cluster has cores (a few large files);
+    inputs that already arrive in many splits are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def map_columns(df: DataFrame, columns: list[str], fn) -> DataFrame:
     """Apply a Column cleanser to the named columns in one projection."""
     present = [c for c in columns if c in df.columns]

@@ -29,7 +29,7 @@ from dimforge.operators import scd2 as S
 from dimforge.operators import workbook as WB
 from dimforge.operators.changes import classify_changes, current_rows, exclude_unchanged
 from dimforge.plans import loads as L
-from dimforge.plans.cleaning import clean_table
+from dimforge.plans.cleaning import clean_table, clean_text_columns, spread
 from dimforge.session import new_work_path
 from dimforge.sources import files as FS
 from dimforge.sources.store import CorrectionCache, HistoryStore
@@ -486,9 +486,7 @@ def _lead_cache(spark, tables_dir, root=None) -> CorrectionCache:
 
 def _cleaned_call_times(spark, tables_dir) -> DataFrame:
     leads = _t(spark, tables_dir, "lead_landing").select("load_date", "seq", "best_time_to_call")
-    from dimforge.plans.cleaning import clean_text_columns
-
-    return clean_text_columns(leads, ["best_time_to_call"])
+    return clean_text_columns(spread(leads), ["best_time_to_call"])
 
 
 def run_correct_with_cache(spark, tables_dir, corrector=C.upper_case_corrector):

@@ -150,13 +150,20 @@ class CorrectionCache:
 
     def append(self, entries: DataFrame) -> int:
         """Append ``(key, value)`` rows with fresh entry numbers; returns the
-        number of rows appended."""
+        number of rows appended.
+
+        ``entries`` is evaluated exactly once: it is written as it comes,
+        and the numbering reads the written rows.  When the entries come
+        from model calls, no value is sent twice.
+        """
         from dimforge.operators.keys import assign_dense_ids
 
         start = (self.read().agg(F.max("entry_no").alias("m")).collect()[0]["m"] or 0) + 1
-        path = f"{self.root}/appends/{uuid.uuid4().hex[:12]}"
-        numbered = assign_dense_ids(entries.select(self.key, self.value), start, [self.key], id_col="entry_no")
-        numbered.select(self.key, self.value, "entry_no").write.parquet(path)
-        written = self.spark.read.schema(self.ddl).parquet(path).count()
-        self.log.append(None, None, path)
+        run = f"{self.root}/appends/{uuid.uuid4().hex[:12]}"
+        entries.select(self.key, self.value).write.parquet(f"{run}/raw")
+        raw = self.spark.read.schema(f"{self.key} string, {self.value} string").parquet(f"{run}/raw")
+        numbered = assign_dense_ids(raw, start, [self.key], id_col="entry_no")
+        numbered.select(self.key, self.value, "entry_no").write.parquet(f"{run}/entries")
+        written = self.spark.read.schema(self.ddl).parquet(f"{run}/entries").count()
+        self.log.append(None, None, f"{run}/entries")
         return written
