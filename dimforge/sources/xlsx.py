@@ -1,0 +1,110 @@
+"""Reading exported ``.xlsx`` workbooks into sheet rows.
+
+Spark has no Excel source, so a folder of workbooks is read with the
+``binaryFile`` source and each file is unpacked inside a task with the
+standard library (an ``.xlsx`` file is a zip of XML parts).  The output is
+the long form the workbook operators take: ``file_name, sheet_name,
+row_no, cells`` with cell text, NULL for empty cells.  Work is spread by
+file; numbers keep their stored text (date cells therefore appear as day
+serials).
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ROWS_DDL = "file_name string, sheet_name string, row_no bigint, cells array<string>"
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+    return [_text(si) for si in root.findall("m:si", _NS)]
+
+
+def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+    out = []
+    for s in book.findall("m:sheets/m:sheet", _NS):
+        target = targets.get(s.get(f"{{{_NS['r']}}}id"), "")
+        target = target.lstrip("/")
+        out.append((s.get("name"), target if target.startswith("xl/") else f"xl/{target}"))
+    return out
+
+
+def _cell_value(c, shared: list[str]):
+    kind = c.get("t")
+    v = c.find("m:v", _NS)
+    if kind == "inlineStr":
+        node = c.find("m:is", _NS)
+        return _text(node) if node is not None else None
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    return v.text
+
+
+def workbook_rows(name: str, content: bytes) -> list[tuple]:
+    """Rows of every sheet of one workbook as ``(file, sheet, row_no, cells)``."""
+    out = []
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        shared = _shared_strings(z)
+        for sheet_name, part in _sheets(z):
+            root = ET.fromstring(z.read(part))
+            for row in root.iter(f"{{{_NS['m']}}}row"):
+                cells: dict[int, str | None] = {}
+                for i, c in enumerate(row.findall("m:c", _NS)):
+                    m = _REF.match(c.get("r") or "")
+                    cells[_column_index(m.group(1)) if m else i] = _cell_value(c, shared)
+                width = max(cells) + 1 if cells else 0
+                out.append((name, sheet_name, int(row.get("r")), [cells.get(j) for j in range(width)]))
+    return out
+
+
+def _read_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        rows = []
+        for path, content in zip(frame["path"], frame["content"]):
+            rows.extend(workbook_rows(path.rsplit("/", 1)[-1], bytes(content)))
+        yield pd.DataFrame(rows, columns=["file_name", "sheet_name", "row_no", "cells"])
+
+
+def ingest_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Sheet rows of every workbook in ``folder`` matching ``pattern``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
+    return files.mapInPandas(_read_files, ROWS_DDL)

@@ -1,0 +1,50 @@
+"""Workbook files read into sheet rows, then through the header operators."""
+
+import os
+import tempfile
+import zipfile
+
+from dimforge.operators import workbook as WB
+from dimforge.sources.xlsx import ingest_workbooks
+
+# A minimal workbook built for the test; names and values are made up.
+WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?>
+<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+ xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">
+<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>"""
+RELS = """<?xml version="1.0" encoding="UTF-8"?>
+<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
+<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>"""
+SHARED = """<?xml version="1.0" encoding="UTF-8"?>
+<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
+<si><t>Lead ID</t></si><si><t>Unit Value ($)</t></si><si><t>Campaign</t></si><si><t>Spring Push</t></si></sst>"""
+SHEET = """<?xml version="1.0" encoding="UTF-8"?>
+<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
+<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c><c r="D1" t="s"><v>2</v></c></row>
+<row r="2"><c r="A2"><v>101</v></c><c r="B2"><v>2.5</v></c><c r="D2" t="s"><v>3</v></c></row>
+<row r="3"><c r="A3"><v>102</v></c><c r="C3" t="inlineStr"><is><t>x</t></is></c></row>
+</sheetData></worksheet>"""
+
+
+def write_workbook(folder: str) -> None:
+    with zipfile.ZipFile(os.path.join(folder, "leads_test.xlsx"), "w") as z:
+        z.writestr("xl/workbook.xml", WORKBOOK)
+        z.writestr("xl/_rels/workbook.xml.rels", RELS)
+        z.writestr("xl/sharedStrings.xml", SHARED)
+        z.writestr("xl/worksheets/sheet1.xml", SHEET)
+
+
+def test_ingest_and_headers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_workbook(folder)
+    rows = ingest_workbooks(spark, folder)
+    got = sorted((r["row_no"], r["cells"]) for r in rows.collect())
+    assert got == [
+        (1, ["Lead ID", "Unit Value ($)", "Campaign", "Campaign"]),
+        (2, ["101", "2.5", None, "Spring Push"]),
+        (3, ["102", None, "x"]),
+    ]
+    names = [r["name"] for r in WB.normalize_headers(rows).orderBy("position").collect()]
+    assert names == ["Lead_ID", "Unit_Value", "Campaign", "Campaign_1"]
+    types = {r["name"]: r["inferred_type"] for r in WB.infer_column_types(rows).collect()}
+    assert types == {"Lead_ID": "integer", "Unit_Value": "real", "Campaign": "text", "Campaign_1": "text"}
