@@ -138,7 +138,7 @@ def allocate_keys(rows: DataFrame, used_ids: DataFrame, start: int = 1, key: str
 
 def rekey(df: DataFrame, key: str = "id", order_by: str = "seq") -> DataFrame:
     """Move the business key to ``src_id`` and number rows 1..n by ``order_by``."""
-    moved = df.withColumnRenamed(key, "src_id")
+    moved = df.withColumnRenamed(key, "src_id").checkpoint()
     return assign_dense_ids(moved, 1, [order_by], id_col=key, ordered=True)
 
 

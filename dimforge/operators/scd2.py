@@ -100,9 +100,18 @@ def next_id_value(history: DataFrame) -> int:
     return (row["m"] or 0) + 1
 
 
-def number_new_rows(new: DataFrame, start: int) -> DataFrame:
-    """Give new versions dense surrogate ids from ``start`` in an open order."""
-    return assign_dense_ids(new.drop("id"), start, ["src_id", "version_id"], id_col="id").select(*new.columns)
+def number_new_rows(new: DataFrame, start: int, materialize: bool = True) -> DataFrame:
+    """Give new versions dense surrogate ids from ``start`` in an open order.
+
+    Numbering reads its input twice (bucket counts, then ids); with
+    ``materialize`` the input is checkpointed first so the plan that
+    produced it runs once.  Pass False when ``new`` is already a scan of
+    written files.
+    """
+    rows = new.drop("id")
+    if materialize:
+        rows = rows.checkpoint()
+    return assign_dense_ids(rows, start, ["src_id", "version_id"], id_col="id").select(*new.columns)
 
 
 def scd2_merge(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
@@ -113,8 +122,11 @@ def scd2_merge(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_
     version 1; keys missing from the batch stay as they are.  New surrogate
     ids form the dense range above the largest existing id.
     """
+    # The batch is usually an expensive cleaning plan that the merge reads
+    # more than once (kept, closed and new rows, id numbering): materialise it.
+    batch_latest = batch_latest.checkpoint()
     kept, closed, new = merge_parts(history, batch_latest, spec, as_of)
-    numbered = number_new_rows(new, next_id_value(history))
+    numbered = number_new_rows(new, next_id_value(history), materialize=False)
     untouched = history.where(~F.coalesce(F.col("is_current"), F.lit(False))).select(*spec.history_columns)
     return untouched.unionByName(kept).unionByName(closed).unionByName(numbered)
 

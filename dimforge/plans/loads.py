@@ -96,7 +96,7 @@ def daily_load(
     new_raw = spark.read.schema(f"{history_ddl(spec)}, _kind string").parquet(f"{run}/parts").where(
         F.col("_kind") == "new_raw"
     ).drop("_kind")
-    number_new_rows(new_raw, next_id_value(history)).write.parquet(f"{run}/new")
+    number_new_rows(new_raw, next_id_value(history), materialize=False).write.parquet(f"{run}/new")
     _step(on_step, "numbered")
 
     store.commit(run, load_date, as_of)
