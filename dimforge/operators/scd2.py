@@ -35,10 +35,6 @@ def as_timestamp(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def _history_select(spec: TableSpec, prefix: str = "") -> list[Column]:
-    return [F.col(f"{prefix}{c}").alias(c) for c in spec.history_columns]
-
-
 def merge_parts(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split the effect of one batch on the current rows.
 
