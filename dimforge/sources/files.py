@@ -21,15 +21,30 @@ def extract_snapshot(spark: SparkSession, path: str, only_current: bool = False)
     return current_rows(df) if only_current else df
 
 
-def stage_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the staging copy at ``path`` with ``df`` and read it back.
-    ``path`` must be a staging location owned by the caller's job."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stage_parquet(df: DataFrame, location: str) -> DataFrame:
+    """Replace the staging copy named ``location`` with ``df`` and read it back.
+
+    Each call writes a fresh version folder under ``location`` and records
+    it in the location's commit log; the latest committed version is the
+    staging copy.  Earlier versions are superseded, never deleted, so a
+    reader of the previous copy is never cut off.
+    """
+    import uuid
+
+    from dimforge.sources.store import CommitLog
+
+    spark = df.sparkSession
+    version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    log = CommitLog(spark, f"{location.rstrip('/')}/_commits")
+    log.append(None, None, version)
+    latest = log.rows()[-1]["run_path"]
+    return spark.read.schema(df.schema).parquet(latest)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write ``df`` as headed CSV files into the folder ``path``.
+    """Write ``df`` as headed CSV files into the folder ``path``; with
+    ``mode="overwrite"`` the folder must be one the caller's job owns.
 
     Every file carries its own header line and the reader skips each one,
     so appending never turns a header into data.  Fields holding commas,
@@ -98,16 +113,11 @@ def truncate_tables(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame(report, "table_name string, existed boolean, rows_removed bigint")
 
 
-def full_refresh(df: DataFrame, table: str) -> None:
-    """Create ``table`` if absent and replace its rows with ``df``."""
-    df.write.mode("overwrite").saveAsTable(table)
-
-
 def bootstrap_workbooks(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Write one typed table per exported workbook file under ``out_dir``.
 
     Headers are normalised, types inferred from the values, cells typed and
-    each table written as Parquet (replacing any earlier one).  Returns
+    each table written as Parquet into ``out_dir``, which must be new.  Returns
     ``file_name, table_path, rows, columns`` per file.
     """
     types = WB.infer_column_types(rows).select("file_name", "position", "name", "inferred_type").collect()
@@ -119,7 +129,7 @@ def bootstrap_workbooks(spark: SparkSession, rows: DataFrame, out_dir: str) -> D
         cols.sort()
         table = WB.sheet_table(rows, file_name, cols)
         path = f"{out_dir.rstrip('/')}/table_{i:04d}"
-        table.write.mode("overwrite").parquet(path)
+        table.write.parquet(path)
         n = spark.read.parquet(path).count()
         report.append((file_name, path, n, len(cols)))
     return spark.createDataFrame(report, "file_name string, table_path string, rows bigint, columns int")
