@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import byte_pairs
+from dimforge.llm import byte_pairs, language_model
 from dimforge.tables import read_table
 
 
@@ -14,3 +14,10 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = byte_pairs.decode(byte_pairs.encode(read_table(spark, tables_dir, "documents")))
     return tokens.select("doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them; the rest is held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    scores = language_model.score(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
