@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import byte_pairs, language_model
+from dimforge.llm.near_duplicates import near_duplicates
 from dimforge.tables import read_table
 
 
@@ -21,3 +22,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     scores = language_model.score(read_table(spark, tables_dir, "documents"), ~held_out)
     return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every document under links of 80 per cent shared four-word shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
