@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm import byte_pairs, language_model
 from dimforge.llm.near_duplicates import near_duplicates
+from dimforge.llm.repeated_passages import repeated_passages
 from dimforge.tables import read_table
 
 
@@ -27,3 +28,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of every document under links of 80 per cent shared four-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
+
+
+def passages_repeated_across_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 45 words or more that a document shares with another, and where they stand in both."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"))
