@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from dimforge.llm import byte_pairs, language_model
 from dimforge.llm.near_duplicates import near_duplicates
 from dimforge.llm.repeated_passages import repeated_passages
+from dimforge.llm.vector_search import top_matches, tree_search
 from dimforge.tables import read_table
 
+# Measured on unit vectors of 64 components: see the tests for the recall that it leaves.
+NEAREST_FACTOR = 2.0
+
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the bytes that they decode to."""
@@ -33,3 +37,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_repeated_across_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 45 words or more that a document shares with another, and where they stand in both."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product in 64ths, exactly."""
+    return top_matches(read_table(spark, tables_dir, "embeddings"), every=20, k=20, scale=64)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, by relaxed vantage-point trees."""
+    return top_matches(read_table(spark, tables_dir, "embeddings"), every=20, k=20, best=tree_search(NEAREST_FACTOR), skip_zero=True)
