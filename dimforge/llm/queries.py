@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import byte_pairs, language_model
+from dimforge.llm.main_text import extract
 from dimforge.llm.near_duplicates import near_duplicates
 from dimforge.llm.repeated_passages import repeated_passages
 from dimforge.llm.vector_search import top_matches, tree_search
@@ -47,3 +48,9 @@ def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, by relaxed vantage-point trees."""
     return top_matches(read_table(spark, tables_dir, "embeddings"), every=20, k=20, best=tree_search(NEAREST_FACTOR), skip_zero=True)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    texts = extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
