@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import byte_pairs, language_model
+from dimforge.llm import byte_pairs, language_model, toxicity
 from dimforge.llm.main_text import extract
 from dimforge.llm.near_duplicates import near_duplicates
 from dimforge.llm.repeated_passages import repeated_passages
@@ -14,6 +14,7 @@ from dimforge.tables import read_table
 
 # Measured on unit vectors of 64 components: see the tests for the recall that it leaves.
 NEAREST_FACTOR = 2.0
+TOXIC_FROM = 0.7
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +55,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     texts = extract(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon from two thirds of the labelled ones; the rest is held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    lexicon = toxicity.fit(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    scores = toxicity.score(documents, lexicon)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
