@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.session import new_work_path
+from dimforge.llm.storage import stored
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -17,13 +17,6 @@ def connect(links: DataFrame) -> DataFrame:
     smallest item. Long chains halve with each round. Every round is written
     to the session's shared work folder, so lost executors cost one round.
     """
-    spark = links.sparkSession
-
-    def stored(df: DataFrame) -> DataFrame:
-        path = new_work_path(spark, "links")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     def stars(edges: DataFrame, larger: bool) -> DataFrame:
         """Of each item, link the larger (or other) neighbours to the smallest of it and all of them."""
         ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.blocks import answers_in_order, blocks, bucket_count, bucket_edges, pack, unpack
 from dimforge.llm.tokens import mix, word_hashes
-from dimforge.session import new_work_path
+from dimforge.llm.storage import stored
 
 END = np.uint64(0x5BD1E9955BD1E995)
 HALF, SLOPE = 1000.0, 0.3
@@ -74,7 +74,7 @@ def score(df: DataFrame, training: Column, id_column: str = "doc_id", text_colum
     A null text counts as empty: one end. A null ``training`` reads as false.
     Without training words all probability lies on unknown words: both scores are 0.
     """
-    spark, buckets = df.sparkSession, bucket_count(df)
+    buckets = bucket_count(df)
     source = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
     id_type = source.schema["id"].dataType.simpleString()
@@ -102,11 +102,9 @@ def score(df: DataFrame, training: Column, id_column: str = "doc_id", text_colum
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "words": [pack(x) for x in found["word"]], "pairs": [pack(x) for x in found["pair"]]}
                         | {k: pa.array([x] + [0] * (n - 1), pa.int64()) for k, x in zip(STATISTICS, facts)})
 
-    path = new_work_path(spark, "word_counts")
-    (source.mapInArrow(ask, "bucket int, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
-     .groupBy("bucket").applyInArrow(answer, "block long, bucket int, words binary, pairs binary, n long, v long, once long, twice long")
-     .write.parquet(path))
-    answers = spark.read.parquet(path)
+    answers = stored(
+        source.mapInArrow(ask, "bucket int, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
+        .groupBy("bucket").applyInArrow(answer, "block long, bucket int, words binary, pairs binary, n long, v long, once long, twice long"), "word_counts")
     n, v, once, twice = (x or 0 for x in answers.agg(*[F.sum(c) for c in STATISTICS]).first())
     discount = min(max(once / (once + 2 * twice), 0.05), 0.95) if once else 0.5
 

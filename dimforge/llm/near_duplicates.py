@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.components import connect
 from dimforge.llm.tokens import shingle_hashes, slices, word_hashes
-from dimforge.session import new_work_path
+from dimforge.llm.storage import stored
 
 TREES, LEVELS, FIRST_LEVEL, NODE_SIZE, PIVOTS = 9, 4, 2, 400, 3
 SLICE_BYTES = 4 << 20
@@ -43,10 +43,14 @@ def _class_id(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles, digest_size=16).digest()
 
 
+def text_key(text: Column) -> Column:
+    """A digest of a text; null for null."""
+    return F.unhex(F.md5(text.cast("string").cast("binary")))
+
+
 def keyed(df: DataFrame, text_column: str) -> DataFrame:
     """``df`` with its text as ``text`` and a digest of it as ``text_key``."""
-    text = F.col(text_column).cast("string")
-    return df.withColumns({"text": text, "text_key": F.unhex(F.md5(text.cast("binary")))})
+    return df.withColumns({"text": F.col(text_column).cast("string"), "text_key": text_key(F.col(text_column))})
 
 
 def describe(df: DataFrame, id_column: str, text_column: str, words: int, trees: int, levels: int) -> DataFrame:
@@ -124,18 +128,13 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
     """Component of every document under links of at least ``percent`` per cent Jaccard similarity.
 
     Returns for each input row the id column, ``n_shingles``, ``component_id``
-    (the smallest id in its component) and ``kept`` (whether that is its own).
+    (the smallest id in its component), ``kept`` (whether that is its own) and
+    ``text_key`` (a digest of the text, to tell rows with equal ids apart).
     Words ignore the case of A to Z. A text with fewer than ``words`` words is
     one shingle; one without words, or null, is linked with nothing. Rows with
     equal ids count one by one; rows whose id is null belong to a component
     through their text, and are kept if it has no id.
     """
-    spark = df.sparkSession
-    def stored(table: DataFrame, label: str) -> DataFrame:
-        path = new_work_path(spark, label)
-        table.write.parquet(path)
-        return spark.read.parquet(path)
-
     def link(rows: pa.Table) -> pa.Table:
         names, found = rows["class"].to_pylist(), []
         if len(names) > 1:
@@ -154,4 +153,4 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
     own = rows.join(groups, F.col("class") == F.col("item"), "left").withColumn("component", F.coalesce("component", "class"))
     firsts = own.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     out = own.join(firsts, "component", "left").withColumn("component_id", F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id")))
-    return out.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return out.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key")

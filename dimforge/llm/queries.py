@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import byte_pairs, language_model, toxicity
+from dimforge.llm.lengths import token_lengths, totals_by_limit
 from dimforge.llm.main_text import extract
+from dimforge.llm.mixing import mix_documents
 from dimforge.llm.near_duplicates import near_duplicates
 from dimforge.llm.repeated_passages import repeated_passages
 from dimforge.llm.vector_search import top_matches, tree_search
@@ -64,3 +66,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = toxicity.fit(documents, read_table(spark, tables_dir, "labels").where(~held_out))
     scores = toxicity.score(documents, lexicon)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighed 5, 2 and 1 in turn, takes of every document."""
+    return mix_documents(read_table(spark, tables_dir, "documents"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every context limit keeps of all documents' tokens."""
+    return totals_by_limit(token_lengths(read_table(spark, tables_dir, "documents")))

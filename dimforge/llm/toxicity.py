@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.session import new_work_path
+from dimforge.llm.storage import stored
 
 SAMPLE = 8000
 STEMS = range(4, 9)
@@ -144,12 +144,9 @@ def fit(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column
     Labels that are null count as none; of several for one id the highest holds.
     Without both toxic and clean texts the lexicon is empty and every score 0.
     """
-    spark = df.sparkSession
     bounded = labels.where(F.col(id_column).isNotNull() & F.col("toxic").isNotNull()).groupBy(id_column).agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64(id_column), id_column).limit(sample)
-    path = new_work_path(spark, "labelled_texts")
-    df.select(id_column, F.col(text_column).cast("string").alias("text")).join(F.broadcast(bounded), id_column).select(
-        F.xxhash64(id_column).alias("doc"), "text", (F.col("toxic") == 1).alias("toxic")).write.parquet(path)
-    texts = spark.read.parquet(path)
+    texts = stored(df.select(id_column, F.col(text_column).cast("string").alias("text")).join(F.broadcast(bounded), id_column).select(
+        F.xxhash64(id_column).alias("doc"), "text", (F.col("toxic") == 1).alias("toxic")), "labelled_texts")
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Lexicon()
@@ -189,14 +186,17 @@ def fit(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column
     return lexicon
 
 
-def score(df: DataFrame, lexicon: Lexicon, text_column: str = "text") -> DataFrame:
-    """``df`` with ``score``: how likely its text is toxic, from 0 to 1. A null text counts as empty."""
-    plain = df.drop("score") if text_column != "score" else df
+def score(df: DataFrame, lexicon: Lexicon, text_column: str = "text", score_column: str = "score") -> DataFrame:
+    """``df`` with ``score_column``: how likely its text is toxic, from 0 to 1. A null text counts as empty.
+
+    A column of that name is replaced.
+    """
+    plain = df.drop(score_column)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(lexicon)
         for batch in batches:
             scores = pa.array([matcher.score(x.as_py()) for x in batch[text_column]], pa.float64())
-            yield pa.record_batch([*batch.columns, scores], names=[*batch.schema.names, "score"])
+            yield pa.record_batch([*batch.columns, scores], names=[*batch.schema.names, score_column])
 
-    return plain.mapInArrow(read, plain.withColumn("score", F.lit(0.0)).schema)
+    return plain.mapInArrow(read, plain.withColumn(score_column, F.lit(0.0)).schema)

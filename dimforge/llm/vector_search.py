@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.session import new_work_path
+from dimforge.llm.storage import stored
 
 SHARD_VECTORS, FAN_IN, LEAF = 8192, 32, 128
 Best = Callable[[np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -142,7 +142,6 @@ def top_matches(df: DataFrame, every: int, k: int, best: Best = best_in_tile, id
     ``skip_zero``. Shorter vectors count as ending in zeros. Rows with equal ids
     are searched one by one, and find each other.
     """
-    spark = df.sparkSession
     values = F.col(vector_column).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     taken = df.where(F.col(id_column).isNotNull() & (F.size(values) > 0) & finite)
@@ -151,11 +150,6 @@ def top_matches(df: DataFrame, every: int, k: int, best: Best = best_in_tile, id
     if scale:
         values = F.transform(values, lambda x: F.floor(x * scale).cast("double"))
 
-    def stored(table: DataFrame, label: str) -> DataFrame:
-        path = new_work_path(spark, label)
-        table.write.parquet(path)
-        return spark.read.parquet(path)
-
     shards = stored(pack(taken.select(F.col(id_column).cast("long").alias("id"), values.alias("vector")), SHARD_VECTORS), "vector_shards")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
