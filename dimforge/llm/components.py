@@ -31,10 +31,10 @@ def connect(links: DataFrame) -> DataFrame:
     def fingerprint(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20)"))).first())
 
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
     seen = fingerprint(edges)
     while True:
-        edges = stored(stars(stars(edges, larger=True), larger=False))
+        edges = stored(stars(stars(edges, larger=True), larger=False), "links")
         now = fingerprint(edges)
         if now == seen:
             break
