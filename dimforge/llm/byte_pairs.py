@@ -101,22 +101,16 @@ def split_words(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return starts[np.flatnonzero(run[:n])]
 
 
-def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The byte ranges as a binary column."""
-    lengths = ends - starts
-    at = np.zeros(len(starts) + 1, np.int32)
-    np.cumsum(lengths, out=at[1:])
-    picked = data[np.repeat(starts - at[:-1], lengths) + np.arange(at[-1])]
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(picked)])
-
-
-def _distinct(rows: pa.RecordBatch, text: str) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """Of a block: sorted hashes of its distinct words, those words, each word's place among them, words per text."""
-    data, at = text_bytes(rows.column(rows.schema.get_field_index(text)))
+def _distinct(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a block: sorted hashes of its distinct words, their bytes end to end and lengths, each word's place among them, words per text."""
+    data, at = text_bytes(rows["text"])
     starts = split_words(data, at[:-1][np.diff(at) > 0])
-    ends = np.append(starts[1:], len(data))
+    ends = np.append(starts[1:], len(data))[:len(starts)]
     keys, first, codes = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    return keys, _gather(data, starts[first], ends[first]), codes, np.diff(np.searchsorted(starts, at))
+    lengths = (ends - starts)[first]
+    upto = np.cumsum(lengths)
+    letters = data[np.repeat(starts[first] - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)]
+    return keys, letters, lengths, codes, np.diff(np.searchsorted(starts, at))
 
 
 def encode(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranks: dict[bytes, int] | None = None) -> DataFrame:
@@ -134,30 +128,34 @@ def encode(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in blocks(batches, "text"):
-            keys, words, _, _ = _distinct(rows, "text")
-            edges = bucket_edges(keys, buckets)
+            keys, letters, lengths, _, _ = _distinct(rows)
+            edges, at = bucket_edges(keys, buckets), np.append(0, np.cumsum(lengths))
             full = np.flatnonzero(np.diff(edges))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(edges[full], edges[-1]), pa.int32()), words)
-            yield pa.record_batch({"bucket": pa.array(full, pa.int32()), "block": pa.array(np.full(len(full), block)), "words": lists})
+            parts = [slice(edges[b], edges[b + 1]) for b in full]
+            yield pa.record_batch({
+                "bucket": pa.array(full, pa.int32()), "block": np.full(len(full), block), "lengths": pa.array([pack(lengths[p]) for p in parts], pa.binary()),
+                "letters": pa.array([pack(letters[at[p.start]:at[p.stop]]) for p in parts], pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         known: dict[bytes, list[int]] = {}
         for batch in batches:
-            for bucket, block, words in zip(batch["bucket"].to_pylist(), batch["block"].to_pylist(), batch["words"]):
+            for row in batch.to_pylist():
                 found = []
-                for word in words.values.to_pylist():
+                letters, ends = unpack(row["letters"], np.uint8).tobytes(), np.cumsum(unpack(row["lengths"], np.int64)).tolist()
+                for start, end in zip([0, *ends], ends):
+                    word = letters[start:end]
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = model.encode_ordinary(word.decode())
                     found.append(ids)
                 sizes = np.fromiter(map(len, found), np.uint32, len(found))
                 ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
-                yield pa.record_batch({"block": [block], "bucket": pa.array([bucket], pa.int32()), "sizes": [pack(sizes)], "ids": [pack(ids)]})
+                yield pa.record_batch({"block": [row["block"]], "bucket": pa.array([row["bucket"]], pa.int32()), "sizes": [pack(sizes)], "ids": [pack(ids)]})
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in blocks(batches, "text"):
-            _, _, codes, counts = _distinct(rows, "text")
+            _, _, _, codes, counts = _distinct(rows)
             owners = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column(rows.schema.get_field_index("id")))
             yield pa.record_batch({"block": [block], "codes": [pack(codes.astype(np.uint32))], "counts": [pack(counts)], "owners": owners})
 
@@ -180,7 +178,7 @@ def encode(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         return pa.concat_tables(out)
 
     owner_type = _arrow_type(source)
-    asked = source.mapInArrow(ask, "bucket int, block long, words array<binary>")
+    asked = source.mapInArrow(ask, "bucket int, block long, lengths binary, letters binary")
     answers = asked.repartition(buckets // 4, "bucket").mapInArrow(answer, "block long, bucket int, sizes binary, ids binary")
     texts = source.mapInArrow(places, f"block long, codes binary, counts binary, owners array<{id_type}>")
     return (answers.unionByName(texts, allowMissingColumns=True).groupBy("block")
