@@ -145,7 +145,7 @@ def integral_to_long(c) -> Column:
     """Doubles holding whole numbers become bigint; fractions, NaN, infinities,
     out-of-range values and NULL become NULL."""
     x = _col(c)
-    ok = ~F.isnan(x) & (F.abs(x) < F.lit(9.2e18)) & ((x % 1) == 0)
+    ok = ~F.isnan(x) & (x >= F.lit(-(2.0**63))) & (x < F.lit(2.0**63)) & ((x % 1) == 0)
     return F.when(ok, x.cast("long"))
 
 

@@ -12,14 +12,9 @@ retried task computes the same ids.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket aimed for when numbering in key order.
-ROWS_PER_BUCKET = 2_000_000
-
 
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -53,11 +48,7 @@ def _bucketed(df: DataFrame, order_cols: list[str], ordered: bool, weight: str |
     if not ordered:
         n = max(1, _shuffle_partitions(df))
         return df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(n)).cast("int")), n
-    first = order_cols[0]
-    total = df.count()
-    n = max(1, min(4096, math.ceil(total / ROWS_PER_BUCKET)))
-    if n == 1:
-        return df.withColumn("_bucket", F.lit(0)), 1
+    first, n = order_cols[0], max(1, _shuffle_partitions(df))
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(b for b in df.approxQuantile(first, probs, 1.0 / (4 * n)) if b is not None))
     bucket = _range_bucket(F.col(first).cast("double"), bounds) if bounds else F.lit(0)

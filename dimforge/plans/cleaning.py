@@ -28,13 +28,8 @@ TEXT_STEPS = [
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy row work when the input
-    has fewer partitions than the cluster has cores (a few large files);
-    inputs that already arrive in many splits are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Spread rows evenly over the session's shuffle partitions before CPU-heavy row work."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def map_columns(df: DataFrame, columns: list[str], fn) -> DataFrame:

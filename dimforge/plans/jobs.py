@@ -30,7 +30,7 @@ from dimforge.operators import workbook as WB
 from dimforge.operators.changes import classify_changes, current_rows, exclude_unchanged
 from dimforge.plans import loads as L
 from dimforge.plans.cleaning import clean_table, clean_text_columns, spread
-from dimforge.session import new_work_path
+from dimforge.session import lasting_work_path, new_work_path
 from dimforge.sources import files as FS
 from dimforge.sources.store import CorrectionCache, HistoryStore
 from dimforge.tables import LEADS, SALES, TableSpec, history_ddl, read_table
@@ -428,7 +428,10 @@ def run_load_quarantine(spark, tables_dir):
     """Landing rows the loads set aside, with the reason."""
     leads = K.load_quarantine(run_clean_leads(spark, tables_dir), LEADS, "lead_landing")
     sales = K.load_quarantine(run_clean_sales(spark, tables_dir), SALES, "sale_landing")
-    return leads.unionByName(sales)
+    found = leads.unionByName(sales)
+    path = new_work_path(spark, "load_quarantine")
+    found.write.partitionBy("load_date").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(found.columns)
 
 
 # ---- workbooks ------------------------------------------------------------
@@ -489,10 +492,13 @@ def _cleaned_call_times(spark, tables_dir) -> DataFrame:
     return clean_text_columns(spread(leads), ["best_time_to_call"])
 
 
-def run_correct_with_cache(spark, tables_dir, corrector=C.upper_case_corrector):
-    """Cleaned call times corrected through the cache; new answers appended."""
+def run_correct_with_cache(spark, tables_dir, corrector=C.upper_case_corrector, root=None):
+    """Cleaned call times corrected through the cache; new answers appended.
+
+    The cache lies at ``root``, by default one folder for these tables, so a
+    second run finds the first one's answers."""
     df = _cleaned_call_times(spark, tables_dir)
-    cache = _lead_cache(spark, tables_dir)
+    cache = _lead_cache(spark, tables_dir, root or lasting_work_path(spark, "correct_with_cache", tables_dir))
     return C.correct_with_cache(df, "best_time_to_call", corrector, cache, out="corrected").select(
         "load_date", "seq", "best_time_to_call", "corrected"
     )
@@ -542,19 +548,22 @@ def history_store(spark, tables_dir, spec: TableSpec, root=None, empty: bool = F
     return HistoryStore(spark, root or new_work_path(spark, f"{spec.name}_history"), history_ddl(spec), base)
 
 
-def run_leads_daily_load(spark, tables_dir, load_date=None, corrector=C.upper_case_corrector):
-    """One daily lead load (earliest batch by default) with cached correction."""
+def run_leads_daily_load(spark, tables_dir, load_date=None, corrector=C.upper_case_corrector, root=None):
+    """One daily lead load (earliest batch by default) with cached correction.
+
+    With ``root`` the history and the cache stay there, and the next date's load builds on them."""
     landing = _t(spark, tables_dir, "lead_landing")
     d = load_date or first_load_date(landing)
-    store = history_store(spark, tables_dir, LEADS)
-    return L.daily_load(spark, landing, store, LEADS, d, corrector=corrector, cache=_lead_cache(spark, tables_dir))
+    store = history_store(spark, tables_dir, LEADS, root and f"{root}/lead_history")
+    cache = _lead_cache(spark, tables_dir, root and f"{root}/call_time_cache")
+    return L.daily_load(spark, landing, store, LEADS, d, corrector=corrector, cache=cache)
 
 
-def run_sales_daily_load(spark, tables_dir, load_date=None):
-    """One daily sale load (earliest batch by default)."""
+def run_sales_daily_load(spark, tables_dir, load_date=None, root=None):
+    """One daily sale load (earliest batch by default); with ``root`` the history stays there for the next date."""
     landing = _t(spark, tables_dir, "sale_landing")
     d = load_date or first_load_date(landing)
-    return L.daily_load(spark, landing, history_store(spark, tables_dir, SALES), SALES, d)
+    return L.daily_load(spark, landing, history_store(spark, tables_dir, SALES, root and f"{root}/sale_history"), SALES, d)
 
 
 def run_leads_initial_load(spark, tables_dir, corrector=C.upper_case_corrector):
@@ -635,11 +644,19 @@ def run_table_shape(spark, tables_dir):
 
 def run_nightly_run(spark, tables_dir, load_date=None):
     """Lead and sale loads of one date, then the summary over the new histories,
-    published as a table."""
+    published as a table.  If one load fails the other still runs; the summary
+    is left out and the failures are raised."""
     leads = _t(spark, tables_dir, "lead_landing")
     d = load_date or first_load_date(leads)
-    lead_h = run_leads_daily_load(spark, tables_dir, d)
-    sale_h = run_sales_daily_load(spark, tables_dir, d)
+    histories, failures = [], []
+    for load in (run_leads_daily_load, run_sales_daily_load):
+        try:
+            histories.append(load(spark, tables_dir, d))
+        except Exception as e:
+            failures.append(e)
+    if failures:
+        raise ExceptionGroup(f"loads of {d} failed", failures)
+    lead_h, sale_h = histories
     R.current_leads(lead_h).createOrReplaceTempView("current_leads")
     R.current_sales(sale_h).createOrReplaceTempView("current_sales")
     path = new_work_path(spark, "lead_sale_summary")

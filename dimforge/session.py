@@ -31,6 +31,11 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_work_path(spark: SparkSession, label: str, tables_dir: str) -> str:
+    """The same folder under the work folder for each run of a job over the same tables."""
+    return f"{work_dir(spark)}/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir.rstrip('/')).hex[:12]}"
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "dimforge",

@@ -50,7 +50,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
     so appending never turns a header into data.  Fields holding commas,
     quotes or line breaks are quoted.
     """
-    df.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+    df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", '"').option("quoteAll", False).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:

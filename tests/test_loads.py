@@ -1,14 +1,17 @@
 """Daily loads, reruns, cached correction and streaming over the small tables."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from dimforge.functions.parse import integral_to_long
 from dimforge.operators import correction as C
 from dimforge.plans import jobs
 from dimforge.plans import loads as L
 from dimforge.session import new_work_path
 from dimforge.sources.store import CorrectionCache
+from dimforge.streaming.landing_stream import announce, stream_load
 from dimforge.tables import LEADS, SALES, read_table
 
 KEY = ["src_id", "version_id", "effective_start_date"]
@@ -81,16 +84,50 @@ def test_second_cached_correction_makes_no_calls(spark, tables):
     assert cache.read().count() == size
 
 
-def test_backfill_matches_stream(spark, tables):
-    from dimforge.streaming.landing_stream import stream_load
-
+def test_stream_with_many_files_and_a_restart_matches_backfill(spark, tables):
     landing = read_table(spark, tables, "sale_landing")
     backfilled = L.backfill(spark, landing, jobs.history_store(spark, tables, SALES), SALES)
-    folder = new_work_path(spark, "arrivals")
-    for d in L.load_dates(landing):
-        landing.where(F.col("load_date") == F.lit(d)).coalesce(1).write.mode("append").parquet(folder)
+    folder, complete, progress = (new_work_path(spark, x) for x in ("arrivals", "complete", "progress"))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in landing.schema.fields)
-    streamed = stream_load(spark, folder, ddl, jobs.history_store(spark, tables, SALES), SALES,
-                           new_work_path(spark, "ckpt"), files_per_trigger=10)
+    store = jobs.history_store(spark, tables, SALES)
+    dates = L.load_dates(landing)
+    for part in (dates[:1], dates[1:]):
+        rows_now = landing.where(F.col("load_date").isin(part))
+        rows_now.repartition(3).write.mode("append").parquet(folder)
+        announce(rows_now, complete)
+        streamed = stream_load(spark, folder, ddl, complete, store, SALES, progress)
     strip = [c for c in backfilled.columns if c != "id"]
     assert rows(streamed.select(*strip)) == rows(backfilled.select(*strip))
+    landing.where(F.col("load_date") == F.lit(dates[0])).limit(1).write.mode("append").parquet(folder)
+    announce(landing.where(F.col("load_date") == F.lit(dates[0])), complete)
+    with pytest.raises(StreamingQueryException, match="rows were loaded"):
+        stream_load(spark, folder, ddl, complete, store, SALES, progress)
+
+
+def test_two_daily_loads_in_one_place_equal_their_backfill(spark, tables):
+    landing = read_table(spark, tables, "sale_landing")
+    dates = L.load_dates(landing)[:2]
+    backfilled = L.backfill(spark, landing.where(F.col("load_date").isin(dates)), jobs.history_store(spark, tables, SALES), SALES)
+    root = new_work_path(spark, "daily")
+    for d in dates:
+        history = jobs.run_sales_daily_load(spark, tables, d, root=root)
+    strip = [c for c in backfilled.columns if c != "id"]
+    assert rows(history.select(*strip)) == rows(backfilled.select(*strip))
+
+
+def test_one_failed_load_leaves_the_other_written(spark, tables, monkeypatch):
+    done = []
+
+    def fail(*args):
+        raise ValueError("no leads today")
+
+    monkeypatch.setattr(jobs, "run_leads_daily_load", fail)
+    monkeypatch.setattr(jobs, "run_sales_daily_load", lambda *args: done.append("sales"))
+    with pytest.raises(ExceptionGroup):
+        jobs.run_nightly_run(spark, tables)
+    assert done == ["sales"]
+
+
+def test_whole_numbers_up_to_the_bigint_limit_are_kept(spark):
+    df = spark.createDataFrame([(9.21e18,), (2.0**63,), (-(2.0**63),), (1.5,), (float("nan"),), (None,)], "x double")
+    assert [r[0] for r in df.select(integral_to_long("x")).collect()] == [9210000000000000000, None, -(2**63), None, None, None]

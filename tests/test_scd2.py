@@ -32,18 +32,19 @@ def as_tuples(df):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_three_loads_give_three_versions(spark):
-    b1 = batch(spark, [(10, "A", "P", 3.4), (20, "B", "P", 8.7), (30, "C", "Q", 1.6)])
-    h = S.scd2_initial_load(b1, PEOPLE, T1)
-    h = S.scd2_merge(h, batch(spark, [(30, "C", "Qq", 1.6)]), PEOPLE, T2)
-    h = S.scd2_merge(h, batch(spark, [(30, "C", "Q", 1.6)]), PEOPLE, T3)
-    rows = as_tuples(h)
-    by_key = {(r[1], r[8]): r for r in rows}
-    assert by_key[(10, 1)][5:] == (T1, None, True, 1)
-    assert by_key[(30, 1)][3] == "Q" and by_key[(30, 1)][5:] == (T1, T2, False, 1)
-    assert by_key[(30, 2)][3] == "Qq" and by_key[(30, 2)][5:] == (T2, T3, False, 2)
-    assert by_key[(30, 3)][3] == "Q" and by_key[(30, 3)][5:] == (T3, None, True, 3)
-    assert sorted(r[0] for r in rows) == [1, 2, 3, 4, 5]
+def test_a_value_that_changes_and_changes_back_gives_three_versions(spark):
+    first = batch(spark, [(501, "Nour", "Hale", 120.0), (502, "Iris", "Venn", None)])
+    h = S.scd2_initial_load(first, PEOPLE, T1)
+    h = S.scd2_merge(h, batch(spark, [(502, "Iris", "Venn", 75.5)]), PEOPLE, T2)
+    h = S.scd2_merge(h, batch(spark, [(502, "Iris", "Venn", None), (501, "Nour", "Hale", 120.0)]), PEOPLE, T3)
+    versions = [(r[1], r[8], r[4], *r[5:8]) for r in sorted(as_tuples(h), key=lambda r: (r[1], r[8]))]
+    assert versions == [
+        (501, 1, 120.0, T1, None, True),
+        (502, 1, None, T1, T2, False),
+        (502, 2, 75.5, T2, T3, False),
+        (502, 3, None, T3, None, True),
+    ]
+    assert sorted(r[0] for r in as_tuples(h)) == [1, 2, 3, 4]
 
 
 def test_reload_changes_nothing_and_nulls_match(spark):
