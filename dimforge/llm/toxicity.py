@@ -97,7 +97,7 @@ class Matcher:
 
     def score(self, text: str | None) -> float:
         x = self.lexicon.intercept + self.lexicon.slope * self.strength(fold(text))
-        return 1 / (1 + math.exp(-max(min(x, 700), -700)))
+        return 1 / (1 + math.exp(-max(x, -700))) if x > -math.inf else 0.0
 
 
 def choose(candidates: list[tuple[str, list[int], int]], toxic: int, clean: int) -> dict[str, float]:

@@ -1,0 +1,17 @@
+import os
+import tempfile
+
+import pytest
+
+from dimforge.session import build_session
+
+REPO = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session(
+        master="local[4]", app_name="dimforge-llm-tests", checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"), shuffle_partitions=4,
+        extra={"spark.driver.memory": "4g", "spark.executorEnv.PYTHONPATH": REPO})
+    session.sparkContext.setLogLevel("ERROR")
+    return session
