@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.byte_pairs import SPLIT_PATTERN, read_ranks
+from dimforge.llm.storage import stored
 
 STEP = 1024
 
@@ -38,8 +39,9 @@ def totals_by_limit(lengths: DataFrame) -> DataFrame:
 
     Sums over all longer documents are taken in two steps, within ranges of
     ``STEP`` lengths and over the ranges, so no task sorts the whole histogram.
+    The histogram is stored, as both steps read it.
     """
-    histogram = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")).withColumn("step", F.floor(F.col("n_tokens") / STEP))
+    histogram = stored(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")), "length_histogram").withColumn("step", F.floor(F.col("n_tokens") / STEP))
     tokens = F.sum(F.col("n_tokens") * F.col("documents"))
     steps = histogram.groupBy("step").agg(F.sum("documents").alias("documents"), tokens.alias("tokens"))
     above, everything = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
