@@ -6,10 +6,8 @@ while current), ``is_current`` and ``version_id``; validity is the half-open
 interval ``[start, end)``.
 
 The merge is a pure DataFrame function.  The batch joins the current rows
-once, on the key; closed and kept rows come out of that join, and current
-rows of keys absent from the batch come from an anti-join that reuses the
-same shuffle of the current rows.  Non-current history rows are never
-shuffled: they pass through untouched.
+once, on the key, and kept, closed and new rows all come out of that join.
+Non-current history rows are never shuffled: they pass through untouched.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from dimforge.operators.changes import all_equal, current_rows
 from dimforge.operators.keys import assign_dense_ids
@@ -35,11 +34,11 @@ def as_timestamp(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def merge_parts(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split the effect of one batch on the current rows.
+def merge_rows(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
+    """The effect of one batch on the current rows, as history rows tagged ``_kind``.
 
     ``batch_latest`` has one row per key (``spec.key`` and the tracked
-    attributes).  Returns ``(kept, closed, new)``:
+    attributes).  The kinds are
 
     * kept: current rows that stay current (key absent from the batch, or
       some current row of the key equals the batch row);
@@ -48,46 +47,42 @@ def merge_parts(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as
       a key without a current row, else the highest current version plus 1.
 
     Several current rows for one key are all closed when the key changes.
+    NaN in a stored row counts as NULL, as it does in a cleaned batch.
     """
     ts = as_timestamp(as_of)
-    key = spec.key
     cur = current_rows(history).select(*spec.history_columns)
-    batch = batch_latest.select(F.col(key).alias("_key"), *[F.col(a).alias(f"_b_{a}") for a in spec.tracked])
-    pairs = batch.join(cur, batch["_key"] == cur["src_id"], "left")
-    same = F.when(F.col("id").isNotNull(), all_equal([(F.col(f"_b_{a}"), F.col(a)) for a in spec.tracked]))
-    w = Window.partitionBy("_key")
+    types = {f.name: f.dataType for f in cur.schema.fields}
+    batch = batch_latest.select(F.col(spec.key).alias("_key"), *[F.col(a).alias(f"_b_{a}") for a in spec.tracked])
+
+    def known(name: str) -> Column:
+        c = F.col(name)
+        return F.when(~F.isnan(c), c) if isinstance(types[name], (DoubleType, FloatType)) else c
+
+    stored, sent = F.col("src_id").isNotNull(), F.col("_key").isNotNull()
+    same = stored & sent & all_equal([(F.col(f"_b_{a}"), known(a)) for a in spec.tracked])
+    w = Window.partitionBy(F.coalesce("_key", "src_id"))
     pairs = (
-        pairs.withColumn("_same", same)
-        .withColumn("_n_cur", F.count("id").over(w))
-        .withColumn("_any_same", F.max(F.col("_same").cast("int")).over(w))
-        .withColumn("_max_ver", F.max("version_id").over(w))
-        .withColumn("_changed", (F.col("_n_cur") > 0) & (F.coalesce(F.col("_any_same"), F.lit(0)) == 0))
+        cur.join(batch, F.col("src_id") == F.col("_key"), "full_outer")
+        .withColumn("_changed", sent & ~F.max(same).over(w))
+        .withColumn("_version", F.coalesce(F.max("version_id").over(w), F.lit(0)) + 1)
+        .withColumn("_first", F.row_number().over(w.orderBy("id")) == 1)
     )
-    kept_in_batch = pairs.where((F.col("_n_cur") > 0) & ~F.col("_changed")).select(*spec.history_columns)
-    kept_absent = cur.join(batch, cur["src_id"] == batch["_key"], "left_anti")
-    kept = kept_absent.unionByName(kept_in_batch)
-    closed = pairs.where(F.col("_changed")).select(
-        *[
-            ts.alias(c) if c == "effective_end_date"
-            else F.lit(False).alias(c) if c == "is_current"
-            else F.col(c)
-            for c in spec.history_columns
-        ]
-    )
-    pairs = pairs.withColumn("_first", F.row_number().over(w.orderBy(F.col("id").asc_nulls_last())) == 1)
-    new = (
-        pairs.where(((F.col("_n_cur") == 0) | F.col("_changed")) & F.col("_first"))
-        .select(
-            F.lit(None).cast("long").alias("id"),
-            F.col("_key").alias("src_id"),
-            *[F.col(f"_b_{a}").alias(a) for a in spec.tracked],
-            ts.alias("effective_start_date"),
-            F.lit(None).cast("timestamp_ntz").alias("effective_end_date"),
-            F.lit(True).alias("is_current"),
-            (F.coalesce(F.col("_max_ver"), F.lit(0)) + 1).cast("long").alias("version_id"),
-        )
+    closing = {"effective_end_date": ts, "is_current": F.lit(False)}
+    opening = {
+        "src_id": F.col("_key"), "effective_start_date": ts, "is_current": F.lit(True), "version_id": F.col("_version"),
+        **{a: F.col(f"_b_{a}") for a in spec.tracked},
+    }
+
+    def row(kind: Column, values: dict[str, Column]) -> Column:
+        return F.struct(kind.alias("_kind"), *[values[c].cast(types[c]).alias(c) for c in spec.history_columns])
+
+    old = row(
+        F.when(F.col("_changed"), F.lit("closed")).otherwise(F.lit("kept")),
+        {c: F.when(F.col("_changed"), closing[c]).otherwise(F.col(c)) if c in closing else F.col(c) for c in spec.history_columns},
     )
-    return kept, closed, new
+    new = row(F.lit("new"), {c: opening.get(c, F.lit(None)) for c in spec.history_columns})
+    rows = F.array_compact(F.array(F.when(stored, old), F.when(F.col("_changed") & F.col("_first"), new)))
+    return pairs.select(F.explode(rows).alias("_row")).select("_row.*")
 
 
 def next_id_value(history: DataFrame) -> int:
@@ -118,24 +113,23 @@ def scd2_merge(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_
     version 1; keys missing from the batch stay as they are.  New surrogate
     ids form the dense range above the largest existing id.
     """
-    # The batch is usually an expensive cleaning plan that the merge reads
-    # more than once (kept, closed and new rows, id numbering): materialise it.
-    batch_latest = batch_latest.checkpoint()
-    kept, closed, new = merge_parts(history, batch_latest, spec, as_of)
+    # Numbering reads the new rows more than once, so the merge is written out first.
+    rows = merge_rows(history, batch_latest, spec, as_of).checkpoint()
+    new = rows.where("_kind = 'new'").select(*spec.history_columns)
     numbered = number_new_rows(new, next_id_value(history), materialize=False)
     untouched = history.where(~F.coalesce(F.col("is_current"), F.lit(False))).select(*spec.history_columns)
-    return untouched.unionByName(kept).unionByName(closed).unionByName(numbered)
+    return untouched.unionByName(rows.where("_kind != 'new'").drop("_kind")).unionByName(numbered)
 
 
 def scd2_expire(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """Current rows the batch closes: ``id, src_id, version_id, effective_end_date``."""
-    _, closed, _ = merge_parts(history, batch_latest, spec, as_of)
+    closed = merge_rows(history, batch_latest, spec, as_of).where("_kind = 'closed'")
     return closed.select("id", "src_id", "version_id", "effective_end_date")
 
 
 def scd2_new_versions(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """New current versions the batch inserts, without surrogate ids."""
-    _, _, new = merge_parts(history, batch_latest, spec, as_of)
+    new = merge_rows(history, batch_latest, spec, as_of).where("_kind = 'new'")
     return new.select("src_id", *spec.tracked, "effective_start_date", "version_id")
 
 

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from dimforge.operators.constraints import check_constraints
 from dimforge.operators.correction import Corrector, correct_with_cache
 from dimforge.operators.dedup import latest_per_key
-from dimforge.operators.scd2 import merge_parts, next_id_value, number_new_rows
+from dimforge.operators.scd2 import merge_rows, next_id_value, number_new_rows
 from dimforge.plans.cleaning import clean_table, split_quarantine
 from dimforge.sources.store import CorrectionCache, HistoryStore
-from dimforge.tables import TableSpec, history_ddl
+from dimforge.tables import TableSpec
 
 
 def midnight(load_date) -> _dt.datetime:
@@ -84,19 +84,11 @@ def daily_load(
 
     latest = latest_per_key(loadable.select(*spec.columns, spec.order_by), spec.key, spec.order_by)
     history = store.read()
-    kept, closed, new = merge_parts(history, latest, spec, as_of)
-    parts = (
-        kept.withColumn("_kind", F.lit("kept"))
-        .unionByName(closed.withColumn("_kind", F.lit("closed")))
-        .unionByName(new.withColumn("_kind", F.lit("new_raw")))
-    )
-    parts.write.partitionBy("_kind").parquet(f"{run}/parts")
+    merge_rows(history, latest, spec, as_of).write.partitionBy("_kind").parquet(store.parts_path(run))
     _step(on_step, "merged")
 
-    new_raw = spark.read.schema(f"{history_ddl(spec)}, _kind string").parquet(f"{run}/parts").where(
-        F.col("_kind") == "new_raw"
-    ).drop("_kind")
-    number_new_rows(new_raw, next_id_value(history), materialize=False).write.parquet(f"{run}/new")
+    new = store.parts("new", [run])
+    number_new_rows(new, next_id_value(history), materialize=False).write.parquet(f"{run}/new")
     _step(on_step, "numbered")
 
     store.commit(run, load_date, as_of)

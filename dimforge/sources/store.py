@@ -13,10 +13,11 @@ History layout under ``root``::
         cleaned/              the cleaned batch, staged once
         quarantine/           rows set aside, with the reason
         constraints/          constraint report of the batch
-        parts/_kind=kept/     current rows that stay current
-        parts/_kind=closed/   rows this load closed
-        parts/_kind=new_raw/  new versions before numbering
         new/                  new versions with surrogate ids
+    parts/_run=<load_date>-<uid>/
+        _kind=kept/           current rows that stay current
+        _kind=closed/         rows this load closed
+        _kind=new/            new versions before numbering
 
 The history is the base table's non-current rows, the closed rows of every
 completed run, and the kept and new rows of the latest completed run.
@@ -81,23 +82,29 @@ class HistoryStore:
         return self.spark.createDataFrame([], self.ddl)
 
     def read(self) -> DataFrame:
-        """The history as of the latest completed load."""
+        """The history as of the latest completed load.
+
+        One scan covers what all loads closed, however many there were."""
         cols = [c.strip().split(" ")[0] for c in self.ddl.split(",")]
         base = self.base.select(*cols) if self.base is not None else self._empty()
-        commits = self.commits()
-        if not commits:
+        runs = [r["run_path"] for r in self.commits()]
+        if not runs:
             return base
-        not_current = ~F.coalesce(F.col("is_current"), F.lit(False))
-        parts_ddl = f"{self.ddl}, _kind string"
-        out = base.where(not_current)
-        # Each run folder is its own partitioned table, read one by one.
-        for r in commits:
-            parts = self.spark.read.schema(parts_ddl).parquet(f"{r['run_path']}/parts")
-            out = out.unionByName(parts.where(F.col("_kind") == "closed").select(*cols))
-        latest = commits[-1]["run_path"]
-        kept = self.spark.read.schema(parts_ddl).parquet(f"{latest}/parts").where(F.col("_kind") == "kept")
-        new = self.spark.read.schema(self.ddl).parquet(f"{latest}/new")
-        return out.unionByName(kept.select(*cols)).unionByName(new.select(*cols))
+        new = self.spark.read.schema(self.ddl).parquet(f"{runs[-1]}/new")
+        out = base.where(~F.coalesce(F.col("is_current"), F.lit(False)))
+        for part in (self.parts("closed", runs), self.parts("kept", runs[-1:]), new):
+            out = out.unionByName(part.select(*cols))
+        return out
+
+    def parts_path(self, run_path: str) -> str:
+        """Where the merged rows of a run lie."""
+        return f"{self.root}/parts/_run={run_path.rsplit('/', 1)[-1]}"
+
+    def parts(self, kind: str, runs: list[str]) -> DataFrame:
+        """Merged rows of one kind from the given runs; other folders are pruned."""
+        names = [r.rsplit("/", 1)[-1] for r in runs]
+        rows = self.spark.read.schema(f"{self.ddl}, _run string, _kind string").parquet(f"{self.root}/parts")
+        return rows.where((F.col("_kind") == kind) & F.col("_run").isin(names)).drop("_run", "_kind")
 
     def new_run(self, load_date) -> str:
         return f"{self.root}/runs/{load_date}-{uuid.uuid4().hex[:12]}"
