@@ -81,13 +81,17 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     ).select("file_name", F.col("position").cast("int"), F.col("z.headers").alias("raw_name"), F.col("z.names").alias("name"))
 
 
+def data_rows(rows: DataFrame) -> DataFrame:
+    """Sheet rows below the header that hold a cell: ``file_name, row_no, cells, width`` (the header's)."""
+    h = header_rows(rows).select("file_name", "header_row", F.size("headers").alias("width"))
+    data = rows.join(h, "file_name").where(F.col("row_no") != F.col("header_row"))
+    return data.where(F.exists("cells", lambda c: c.isNotNull())).select("file_name", "row_no", "cells", "width")
+
+
 def data_cells(rows: DataFrame) -> DataFrame:
     """Long form of data cells: ``file_name, row_no, position, cell``, one
     row per header position (cells beyond a short row are NULL)."""
-    h = header_rows(rows).select("file_name", "header_row", F.size("headers").alias("width"))
-    data = rows.join(h, "file_name").where(F.col("row_no") != F.col("header_row"))
-    data = data.where(F.exists("cells", lambda c: c.isNotNull()))
-    return data.select(
+    return data_rows(rows).select(
         "file_name", "row_no",
         F.posexplode(F.sequence(F.lit(0), F.col("width") - 1)).alias("_i", "position"),
         "cells",
@@ -98,7 +102,8 @@ def data_cells(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per file and position: counts used by inference and date detection."""
+    """Per file and header position: its names, and counts used by inference and
+    date detection, all 0 where a file has no data rows."""
     cells = data_cells(rows)
     t = trim_ws(F.col("cell"))
     present = F.col("cell").isNotNull() & (t != "")
@@ -114,23 +119,25 @@ def column_profile(rows: DataFrame) -> DataFrame:
     for i, (_, pattern, shape) in enumerate(DATE_FORMATS):
         ok = F.col("cell").rlike(shape) & F.try_to_timestamp(F.col("cell"), F.lit(pattern)).isNotNull()
         aggs.append(F.count_if(ok).alias(f"fmt{i}"))
-    return cells.groupBy("file_name", "position").agg(*aggs)
+    counts = cells.groupBy("file_name", "position").agg(*aggs)
+    return normalize_headers(rows).join(counts, ["file_name", "position"], "left").fillna(0)
 
 
 def infer_column_types(rows: DataFrame) -> DataFrame:
     """Per file and column: ``name``, ``inferred_type`` (integer, real or text)
     and ``non_null`` (cells neither NULL nor blank)."""
-    p = column_profile(rows)
+    return _typed(column_profile(rows)).select("file_name", "position", "name", "inferred_type", F.col("non_null").cast("long"))
+
+
+def _typed(profile: DataFrame) -> DataFrame:
+    """A column profile with ``inferred_type``."""
     inferred = (
         F.when(F.col("non_null") == 0, F.lit("text"))
         .when(F.col("numeric") > F.col("non_null") * F.lit(NUMERIC_SHARE),
               F.when(F.col("fractional") == 1, F.lit("real")).otherwise(F.lit("integer")))
         .otherwise(F.lit("text"))
     )
-    names = normalize_headers(rows)
-    return p.join(names, ["file_name", "position"]).select(
-        "file_name", "position", "name", inferred.alias("inferred_type"), F.col("non_null").cast("long")
-    )
+    return profile.withColumn("inferred_type", inferred)
 
 
 def detect_date_format(rows: DataFrame) -> DataFrame:
@@ -140,15 +147,14 @@ def detect_date_format(rows: DataFrame) -> DataFrame:
     p = column_profile(rows)
     denom = F.col("non_null_raw")
     shares = [F.when(denom > 0, F.col(f"fmt{i}") / denom).otherwise(F.lit(0.0)) for i in range(len(DATE_FORMATS))]
-    p = p.select("file_name", "position", F.array(*shares).alias("shares"))
+    p = p.select("file_name", "name", F.array(*shares).alias("shares"))
     enough = F.array_position(F.transform("shares", lambda s: s >= F.lit(DATE_SHARE_ENOUGH)), F.lit(True))
     best_share = F.array_max("shares")
     first_best = F.array_position(F.col("shares"), best_share)
     idx = F.when(enough > 0, enough).otherwise(first_best)
     fmts = F.array(*[F.lit(f) for f, _, _ in DATE_FORMATS])
     share = F.element_at("shares", idx.cast("int"))
-    names = normalize_headers(rows)
-    return p.join(names, ["file_name", "position"]).select(
+    return p.select(
         "file_name", "name",
         F.when(share > 0, F.element_at(fmts, idx.cast("int"))).alias("best_format"),
         share.cast("double").alias("share"),
@@ -158,41 +164,38 @@ def detect_date_format(rows: DataFrame) -> DataFrame:
 def derive_table_schema(rows: DataFrame) -> DataFrame:
     """Per file and position: ``name``, ``spark_type`` and ``nullable``
     (false only when no data cell of the column is NULL or blank)."""
-    p = column_profile(rows)
-    types = infer_column_types(rows)
     spark_type = F.element_at(F.create_map(*[x for k, v in SPARK_TYPES.items() for x in (F.lit(k), F.lit(v))]), F.col("inferred_type"))
-    return types.join(p.select("file_name", "position", "blank_or_null"), ["file_name", "position"]).select(
+    return _typed(column_profile(rows)).select(
         "file_name", "position", "name", spark_type.alias("spark_type"), (F.col("blank_or_null") > 0).alias("nullable")
     )
 
 
-def typed_cells(rows: DataFrame) -> DataFrame:
-    """Data cells with their column name and inferred type, and the value
-    cast accordingly as text ready to pivot: ``file_name, row_no, name,
-    inferred_type, value``."""
-    cells = data_cells(rows)
-    types = infer_column_types(rows).select("file_name", "position", "name", "inferred_type")
-    return cells.join(types, ["file_name", "position"]).select(
-        "file_name", "row_no", "position", "name", "inferred_type",
-        F.when(trim_ws(F.col("cell")) == "", F.lit(None)).otherwise(F.col("cell")).alias("value"),
-    )
+def sheet_layouts(rows: DataFrame) -> DataFrame:
+    """Per file, the ``layout`` of its sheet (a digest of its column names, the
+    same for all exports of one kind) and its ``columns`` (name and type, in order)."""
+    columns = F.sort_array(F.collect_list(F.struct("position", "name", "inferred_type", "non_null")))
+    files = infer_column_types(rows).groupBy("file_name").agg(columns.alias("columns"))
+    return files.select("file_name", F.md5(F.concat_ws("\n", "columns.name")).alias("layout"), "columns")
+
+
+def layout_types(layouts: DataFrame) -> DataFrame:
+    """Per ``layout`` and ``position``: ``name`` and the type that holds the cells of all
+    its files: text if some file needs it, else real, else integer; text if all are empty."""
+    columns = layouts.select("layout", F.explode("columns").alias("c")).select("layout", "c.*")
+    filled = F.when(F.col("non_null") > 0, F.col("inferred_type"))
+    # The names of the types rise in the order of what they can hold.
+    return columns.groupBy("layout", "position", "name").agg(F.coalesce(F.max(filled), F.lit("text")).alias("inferred_type"))
 
 
-def sheet_table(rows: DataFrame, file_name: str, columns: list[tuple[int, str, str]]) -> DataFrame:
-    """The typed table of one file.  ``columns`` lists ``(position, name,
-    inferred_type)`` in header order (one small row per column)."""
-    cells = data_cells(rows.where(F.col("file_name") == file_name))
-    wide = cells.groupBy("row_no").pivot("position", [p for p, _, _ in columns]).agg(F.first("cell"))
-    out = [F.col("row_no")]
-    for pos, name, kind in columns:
-        c = trim_ws(F.col(str(pos)))
-        if kind == "integer":
-            out.append(F.when(is_decimal_text(F.col(str(pos))), c.try_cast("double")).cast("long").alias(name))
-        elif kind == "real":
-            out.append(F.when(is_decimal_text(F.col(str(pos))), c.try_cast("double")).alias(name))
-        else:
-            out.append(F.col(str(pos)).alias(name))
-    return wide.select(*out)
+def typed_rows(data: DataFrame, columns: list[tuple[int, str, str]]) -> DataFrame:
+    """Rows with ``cells`` as a table: ``_file_name, _row_no`` and one typed column
+    for each ``(position, name, inferred_type)``."""
+    out = []
+    for position, name, kind in columns:
+        cell = F.get("cells", F.lit(position))
+        number = F.when(is_decimal_text(cell), trim_ws(cell).try_cast("double"))
+        out.append({"integer": number.try_cast("long"), "real": number, "text": cell}[kind].alias(name))
+    return data.select(F.col("file_name").alias("_file_name"), F.col("row_no").alias("_row_no"), *out)
 
 
 __all__ = [
@@ -203,8 +206,9 @@ __all__ = [
     "detect_date_format",
     "header_rows",
     "infer_column_types",
+    "layout_types",
     "normalize_headers",
     "safe_name",
-    "sheet_table",
-    "typed_cells",
+    "sheet_layouts",
+    "typed_rows",
 ]

@@ -13,6 +13,7 @@ documented defaults derived from the data.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ from dimforge.sources import files as FS
 from dimforge.sources.store import CorrectionCache, HistoryStore
 from dimforge.tables import LEADS, SALES, TableSpec, history_ddl, read_table
 
+LOG = logging.getLogger(__name__)
+
 # Instant of the point-in-time lead view when none is given.
 DEFAULT_AS_OF_INSTANT = "2025-07-01 00:00:00"
 # Preview length of head_rows and tail length of tail_non_null.
@@ -222,9 +225,14 @@ def run_exclude_unchanged(spark, tables_dir, load_date=None):
 
 
 def run_drop_exact_duplicates(spark, tables_dir):
-    """Lead landing rows with exact repeats removed: ``id, load_date, seq``."""
+    """Lead landing rows with exact repeats removed: ``id, load_date, seq``.
+
+    The result is written, and how many rows were removed is logged."""
     report = D.DedupReport(_t(spark, tables_dir, "lead_landing"))
-    return report.result.select("id", "load_date", "seq")
+    path = new_work_path(spark, "lead_landing_distinct")
+    report.result.select("id", "load_date", "seq").write.parquet(path)
+    LOG.info("lead_landing: %d exact repeats removed", report.removed)
+    return spark.read.parquet(path)
 
 
 def run_latest_per_key(spark, tables_dir):
@@ -459,10 +467,10 @@ def run_derive_table_schema(spark, tables_dir):
 
 
 def run_workbook_bootstrap(spark, tables_dir):
-    """Typed landing tables written from the exported workbooks; returns one
+    """Typed landing tables replaced from the exported workbooks; returns one
     row per table with its location and size."""
     rows = _t(spark, tables_dir, "workbook_rows")
-    return FS.bootstrap_workbooks(spark, rows, new_work_path(spark, "workbook_tables"))
+    return FS.bootstrap_workbooks(spark, rows, lasting_work_path(spark, "workbook_tables", tables_dir))
 
 
 # ---- files ----------------------------------------------------------------

@@ -6,12 +6,15 @@ work the same on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators import workbook as WB
 from dimforge.operators.changes import current_rows
+from dimforge.sources.store import CommitLog
 
 
 def extract_snapshot(spark: SparkSession, path: str, only_current: bool = False) -> DataFrame:
@@ -29,17 +32,18 @@ def stage_parquet(df: DataFrame, location: str) -> DataFrame:
     staging copy.  Earlier versions are superseded, never deleted, so a
     reader of the previous copy is never cut off.
     """
-    import uuid
-
-    from dimforge.sources.store import CommitLog
-
-    spark = df.sparkSession
     version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.parquet(version)
-    log = CommitLog(spark, f"{location.rstrip('/')}/_commits")
-    log.append(None, None, version)
-    latest = log.rows()[-1]["run_path"]
-    return spark.read.schema(df.schema).parquet(latest)
+    CommitLog(df.sparkSession, f"{location.rstrip('/')}/_commits").append(None, None, version)
+    return read_staged(df.sparkSession, location)
+
+
+def read_staged(spark: SparkSession, location: str) -> DataFrame:
+    """The staging copy named ``location``, as last replaced by ``stage_parquet``."""
+    versions = CommitLog(spark, f"{location.rstrip('/')}/_commits").rows()
+    if not versions:
+        raise FileNotFoundError(f"nothing is staged as {location}")
+    return spark.read.parquet(versions[-1]["run_path"])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
@@ -114,25 +118,34 @@ def truncate_tables(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def bootstrap_workbooks(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write one typed table per exported workbook file under ``out_dir``.
+    """Replace the typed tables under ``out_dir`` with those of the exported workbooks.
+
+    Workbooks with the same column names are exports of one kind and share a
+    table, named by their layout; ``read_staged`` reads it.  Headers are
+    normalised, types inferred from the values and cells typed.  Workbooks
+    without data rows give an empty table.  Returns ``table_path, files, rows,
+    columns`` per table.
 
-    Headers are normalised, types inferred from the values, cells typed and
-    each table written as Parquet into ``out_dir``, which must be new.  Returns
-    ``file_name, table_path, rows, columns`` per file.
+    The sheet rows are dealt into one folder per layout in a single pass, and
+    each table reads its own folder.  Only the column lists of the layouts,
+    not of the files, come to the driver.
     """
-    types = WB.infer_column_types(rows).select("file_name", "position", "name", "inferred_type").collect()
-    by_file: dict[str, list] = {}
-    for r in types:
-        by_file.setdefault(r["file_name"], []).append((r["position"], r["name"], r["inferred_type"]))
+    root = out_dir.rstrip("/")
+    layouts = stage_parquet(WB.sheet_layouts(rows), f"{root}/layouts")
+    data = WB.data_rows(rows).join(layouts.select("file_name", "layout"), "file_name")
+    dealt = f"{root}/sheets/v-{uuid.uuid4().hex[:12]}"
+    data.write.partitionBy("layout").parquet(dealt)
+    kinds: dict[str, list[tuple[int, str, str]]] = {}
+    for r in WB.layout_types(layouts).orderBy("layout", "position").collect():
+        kinds.setdefault(r["layout"], []).append((r["position"], r["name"], r["inferred_type"]))
+    sheets = spark.read.schema(data.schema).parquet(dealt)
     report = []
-    for i, (file_name, cols) in enumerate(sorted(by_file.items())):
-        cols.sort()
-        table = WB.sheet_table(rows, file_name, cols)
-        path = f"{out_dir.rstrip('/')}/table_{i:04d}"
-        table.write.parquet(path)
-        n = spark.read.parquet(path).count()
-        report.append((file_name, path, n, len(cols)))
-    return spark.createDataFrame(report, "file_name string, table_path string, rows bigint, columns int")
+    for layout, columns in kinds.items():
+        table = stage_parquet(WB.typed_rows(sheets.where(F.col("layout") == layout), columns), f"{root}/{layout}")
+        report.append((layout, f"{root}/{layout}", table.count(), len(columns)))
+    tables = spark.createDataFrame(report, "layout string, table_path string, rows bigint, columns int")
+    files = layouts.groupBy("layout").agg(F.count(F.lit(1)).alias("files"))
+    return tables.join(files, "layout").select("table_path", "files", "rows", "columns")
 
 
 # DuckDB statement of extract_snapshot with only_current, for the tests.

@@ -12,6 +12,9 @@ def test_stage_replaces_previous_copy(spark):
     FS.stage_parquet(spark.createDataFrame([(1,), (1,)], "a bigint"), loc)
     again = FS.stage_parquet(spark.createDataFrame([(2,)], "a bigint"), loc)
     assert [r[0] for r in again.collect()] == [2]
+    assert [r[0] for r in FS.read_staged(spark, loc).collect()] == [2]
+    with pytest.raises(FileNotFoundError):
+        FS.read_staged(spark, new_work_path(spark, "stage"))
 
 
 def test_csv_round_trip_and_missing_file(spark):
