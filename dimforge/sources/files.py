@@ -7,6 +7,8 @@ work the same on local disk, HDFS or object stores.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,36 +48,45 @@ def read_staged(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(versions[-1]["run_path"])
 
 
+CSV_FORMAT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write ``df`` as headed CSV files into the folder ``path``; with
-    ``mode="overwrite"`` the folder must be one the caller's job owns.
+    """Write ``df`` as CSV files into the folder ``path``, with one header line in all.
 
-    Every file carries its own header line and the reader skips each one,
-    so appending never turns a header into data.  Fields holding commas,
-    quotes or line breaks are quoted.
+    ``mode="overwrite"`` starts the folder, which must be one the caller's job
+    owns, with a file that holds just the header; ``mode="append"`` adds rows to
+    a folder started so.  Fields holding commas, quotes or line breaks are quoted.
     """
-    df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", '"').option("quoteAll", False).csv(path)
+    if mode == "overwrite":
+        df.sparkSession.createDataFrame([], df.schema).write.mode(mode).options(header=True, **CSV_FORMAT).csv(path)
+    df.write.mode("append").options(header=False, **CSV_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read headed CSV at ``path`` and select ``columns`` (name to type).
+    """Read CSV at ``path``, a file or a folder, and select ``columns`` (name to type) by its header.
 
-    Values may hold commas, quotes and line breaks.  A missing path or a
-    file with no data rows gives an empty result with the requested
-    columns, not an error.
+    The header is the record that names all of them.  It may stand in one file
+    or at the top of each, and is never returned as data.  Values may hold
+    commas, quotes and line breaks.  A missing path or one without any record
+    gives an empty result with the requested columns, not an error.
     """
-    ddl = ", ".join(f"`{c}` string" for c in columns)
+    nothing = spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns.items()))
     try:
-        df = (
-            spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("enforceSchema", False).schema(ddl).csv(path)
-        )
-        df.schema  # resolves the path now, so a missing file is caught here
+        records = spark.read.options(header=False, multiLine=True, **CSV_FORMAT).csv(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns.items()))
+            return nothing
         raise
-    return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in columns.items()])
+    if not records.columns:
+        return nothing
+    fields = F.array(*records.columns)
+    header = records.where(F.forall(F.array(*map(F.lit, columns)), lambda name: F.array_contains(fields, name))).first()
+    if header is None:
+        raise ValueError(f"no header with {list(columns)} in {path}")
+    is_header = reduce(and_, [F.col(c).eqNullSafe(F.lit(header[c])) for c in records.columns])
+    at = {name: c for c, name in reversed(list(header.asDict().items()))}
+    return records.where(~is_header).select(*[F.col(at[c]).try_cast(t).alias(c) for c, t in columns.items()])
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:

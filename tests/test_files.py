@@ -19,15 +19,24 @@ def test_stage_replaces_previous_copy(spark):
 
 def test_csv_round_trip_and_missing_file(spark):
     # Values made up for the test, with commas, quotes and line breaks.
-    rows = [("after 5, weekdays", 'say "hi"'), ("line\nbreak", None), ("x", "")]
+    rows = [("after 5, weekdays", 'say "hi"'), ("line\nbreak", None), ("x", ""), (" spaces ", "1")]
     df = spark.createDataFrame(rows, "k string, v string")
     path = new_work_path(spark, "csv")
     FS.write_csv(df, path, mode="overwrite")
     FS.write_csv(df, path, mode="append")
     back = FS.read_csv(spark, path, {"k": "string", "v": "string"})
     got = sorted((r["k"], r["v"]) for r in back.collect() if r["k"] != "x")
-    assert got == sorted([("after 5, weekdays", 'say "hi"'), ("line\nbreak", None)] * 2)
-    assert back.where(F.col("k") == "k").count() == 0
+    assert got == sorted([("after 5, weekdays", 'say "hi"'), ("line\nbreak", None), (" spaces ", "1")] * 2)
+    assert back.count() == 8
+    lines = spark.read.text(path)
+    assert lines.where("value = 'k,v'").count() == 1
+    by_name = FS.read_csv(spark, path, {"v": "string"})
+    assert by_name.where(F.col("v") == 'say "hi"').count() == 2
+    with pytest.raises(ValueError):
+        FS.read_csv(spark, path, {"other": "string"})
+    headed = new_work_path(spark, "headed_csv")
+    df.repartition(2).write.options(header=True, **FS.CSV_FORMAT).csv(headed)
+    assert FS.read_csv(spark, headed, {"k": "string"}).count() == 4
     empty = FS.read_csv(spark, new_work_path(spark, "absent"), {"k": "string"})
     assert empty.count() == 0 and empty.columns == ["k"]
 
