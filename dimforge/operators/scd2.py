@@ -13,6 +13,7 @@ Non-current history rows are never shuffled: they pass through untouched.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -185,12 +186,6 @@ def rows_valid_at(history: DataFrame, t) -> DataFrame:
     )
 
 
-# Checks reported by history_integrity, in report order.
-INTEGRITY_CHECKS = [
-    "duplicate_id", "multiple_current", "no_current", "open_closed", "bad_interval", "overlap", "version_gap",
-]
-
-
 def history_integrity(history: DataFrame, table_name: str) -> DataFrame:
     """Count breaches of the history invariants; zero counts are listed.
 
@@ -203,18 +198,16 @@ def history_integrity(history: DataFrame, table_name: str) -> DataFrame:
     * version_gap: keys whose versions by start date are not 1..n.
     """
     h = history.select("id", "src_id", "effective_start_date", "effective_end_date", "is_current", "version_id")
-    dup = h.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").agg(F.sum("n").alias("v"))
-    per_key = h.groupBy("src_id").agg(F.count_if(F.col("is_current") == F.lit(True)).alias("cur"))
-    multi = per_key.agg(F.count_if(F.col("cur") > 1).alias("v"))
-    none_ = per_key.agg(F.count_if(F.col("cur") == 0).alias("v"))
-    row_checks = h.agg(
-        F.count_if(
-            ((F.col("is_current") == F.lit(True)) & F.col("effective_end_date").isNotNull())
-            | ((F.col("is_current") == F.lit(False)) & F.col("effective_end_date").isNull())
-        ).alias("open_closed"),
-        F.count_if(
-            F.col("effective_end_date").isNotNull() & (F.col("effective_end_date") <= F.col("effective_start_date"))
-        ).alias("bad_interval"),
+    current, ended = F.col("is_current"), F.col("effective_end_date").isNotNull()
+    dup = h.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").agg(F.sum("n").alias("duplicate_id"))
+    per_key = h.groupBy("src_id").agg(
+        F.count_if(current).alias("current"),
+        F.count_if(current == ended).alias("open_closed"),
+        F.count_if(F.col("effective_end_date") <= F.col("effective_start_date")).alias("bad_interval"),
+    )
+    by_key = per_key.agg(
+        F.count_if(F.col("current") > 1).alias("multiple_current"), F.count_if(F.col("current") == 0).alias("no_current"),
+        F.sum("open_closed").alias("open_closed"), F.sum("bad_interval").alias("bad_interval"),
     )
     # Sweep: +1 at each start, -1 at each end; ends sort before starts at
     # the same instant because intervals are half-open.  At a start, the
@@ -223,39 +216,24 @@ def history_integrity(history: DataFrame, table_name: str) -> DataFrame:
         F.col("effective_start_date").isNotNull()
         & (F.col("effective_end_date").isNull() | (F.col("effective_end_date") > F.col("effective_start_date")))
     )
-    events = nonempty.select("src_id", F.col("effective_start_date").alias("t"), F.lit(1).alias("kind"), "id").unionByName(
-        nonempty.where(F.col("effective_end_date").isNotNull()).select(
-            "src_id", F.col("effective_end_date").alias("t"), F.lit(0).alias("kind"), "id"
-        )
-    )
+    ends = F.array(*[F.struct(F.col(c).alias("t"), F.lit(kind).alias("kind")) for kind, c in ((1, "effective_start_date"), (0, "effective_end_date"))])
+    events = nonempty.select("src_id", "id", F.explode(ends).alias("_end")).select("src_id", "id", "_end.*").where("t is not null")
     ws = Window.partitionBy("src_id").orderBy("t", "kind", "id").rowsBetween(Window.unboundedPreceding, -1)
     delta = F.when(F.col("kind") == 1, 1).otherwise(-1)
     open_before = F.coalesce(F.sum(delta).over(ws), F.lit(0))
-    overlap = events.withColumn("_open", open_before).where(F.col("kind") == 1).agg(F.sum("_open").alias("v"))
+    overlap = events.withColumn("_open", open_before).where(F.col("kind") == 1).agg(F.sum("_open").alias("overlap"))
     wv = Window.partitionBy("src_id").orderBy("effective_start_date", "version_id", "id")
     gaps = (
         h.withColumn("_rn", F.row_number().over(wv))
         .groupBy("src_id")
         .agg(F.count_if(~F.col("version_id").eqNullSafe(F.col("_rn"))).alias("bad"))
-        .agg(F.count_if(F.col("bad") > 0).alias("v"))
+        .agg(F.count_if(F.col("bad") > 0).alias("version_gap"))
     )
-    parts = [
-        dup.select(F.lit("duplicate_id").alias("check_name"), "v"),
-        multi.select(F.lit("multiple_current").alias("check_name"), "v"),
-        none_.select(F.lit("no_current").alias("check_name"), "v"),
-        row_checks.select(F.lit("open_closed").alias("check_name"), F.col("open_closed").alias("v")),
-        row_checks.select(F.lit("bad_interval").alias("check_name"), F.col("bad_interval").alias("v")),
-        overlap.select(F.lit("overlap").alias("check_name"), "v"),
-        gaps.select(F.lit("version_gap").alias("check_name"), "v"),
+    counts = [
+        df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.coalesce(c, F.lit(0)).cast("long").alias("violations")) for c in df.columns])).alias("c"))
+        for df in (dup, by_key, overlap, gaps)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.lit(table_name).alias("table_name"),
-        "check_name",
-        F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"),
-    )
+    return reduce(DataFrame.unionByName, counts).select(F.lit(table_name).alias("table_name"), "c.*")
 
 
 # DuckDB statements of the same results, for the tests.
