@@ -58,7 +58,7 @@ ESCAPED_CONTROL = (
 )
 
 # Split points before a cased letter that follows a non-cased character.
-_CASED = r"[\p{Ll}\p{Lu}\p{Lt}]"
+_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
 _WORD_START = r"(?<!" + _CASED + r")(?=" + _CASED + r")"
 
 

@@ -26,6 +26,11 @@ def test_expand_abbreviations_keeps_other_text(spark):
     assert got == ["residences. tower", "residencesy", "apartments", "the", "apartments", None]
 
 
+def test_title_case_agrees_with_unicode_on_what_a_cased_letter_is(spark):
+    values = ["ùªb", "1ªb c", "élan d'été"]
+    assert run(spark, T.title_case, values) == [v.title() for v in values]
+
+
 def test_title_case(spark):
     got = run(spark, T.title_case, ["o'neil 5th", "HELLO wORLD", "مرحبا abc", "", None])
     assert got == ["O'Neil 5Th", "Hello World", "مرحبا Abc", "", None]
