@@ -1,11 +1,11 @@
 """The main text of web pages by composite text density.
 
 A page becomes a tree of elements. An element's density is its characters per
-tag, lowered where much of its text lies in links. Text sits in the subtree
-whose children have the greatest sum of densities; on the way down from the
-body, a subtree replaces its parent as long as it keeps most of that sum. What
-is by its tag or its class no part of an article (menus, footers, adverts,
-notices, forms, reader comments) is left out before densities are taken.
+tag, lowered where much of its text lies in links. What is by its tag or its
+class no part of an article (menus, footers, adverts, notices, forms, reader
+comments) is left out before densities are taken; a class name alone does not
+leave out what holds the article. On the way down from the body, a subtree
+replaces its parent as long as it keeps most of the text.
 """
 
 from __future__ import annotations
@@ -35,17 +35,21 @@ AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|
                     r"nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|side-?bar|widget|footer|masthead|site-header|page-header|"
                     r"comments?|comment-?list|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|skip-link|complementary|contentinfo)(?:$|[\s_-])", re.I)
 # Class names that only say what else a page's frame holds.
-FRAME = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
+FRAME = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+|\bcomments?[-_](?:open|closed)\b", re.I)
+# Of those, what stands below an article and may hold articles of its own.
+BELOW = re.compile(r"(?:^|[\s_-])(?:comments?|comment-?list|disqus|replies|respond|related|recommended)(?:$|[\s_-])", re.I)
+# Characters from which an element that holds most of a page is an article rather than a notice.
+LEAST_ARTICLE = 250
 KEPT_SHARE = 0.8
 
 
 class Element:
     """One element: its tag, its children and texts in order, and counts over its whole subtree."""
 
-    __slots__ = ("tag", "parts", "left_out", "chars", "link_chars", "tags", "link_tags", "density_sum")
+    __slots__ = ("tag", "parts", "left_out", "named", "chars", "link_chars", "tags", "link_tags", "density_sum")
 
-    def __init__(self, tag: str, left_out: bool = False):
-        self.tag, self.left_out = tag, left_out
+    def __init__(self, tag: str, left_out: bool = False, named: str = ""):
+        self.tag, self.left_out, self.named = tag, left_out, named
         self.parts: list[Element | str] = []
 
 
@@ -74,10 +78,11 @@ class PageTree(HTMLParser):
             self._close(("p",), HOLDERS)
         if tag in SIBLINGS:
             self._close(SIBLINGS[tag], HOLDERS - {"td", "th"} if tag == "tr" else HOLDERS - set(SIBLINGS[tag]))
-        left_out = tag in OUTSIDE or any(v and k in ("class", "id", "role") and AROUND.search(FRAME.sub("", v)) for k, v in attrs) or any(k == "hidden" for k, _ in attrs)
+        left_out = tag in OUTSIDE or any(k == "hidden" for k, _ in attrs)
+        names = " ".join(FRAME.sub("", v) for k, v in attrs if v and k in ("class", "id", "role"))
         if tag == "header" and not any(e.tag in ("article", "main") for e in self.open):
             left_out = True
-        element = Element(tag, left_out and tag != "main")
+        element = Element(tag, left_out and tag != "main", names if AROUND.search(names) else "")
         self.open[-1].parts.append(element)
         if tag not in EMPTY:
             self.open.append(element)
@@ -111,6 +116,27 @@ def measure(root: Element, all_chars: int, all_link_chars: int) -> None:
         element.density_sum = sum(density(x, all_chars, all_link_chars) for x in below) + own
 
 
+def leave_out_named(root: Element) -> None:
+    """Leave out what its class, id or role marks as no part of an article, unless it holds the article itself."""
+    order, waiting = [], [(root, False)]
+    while waiting:
+        element, inside = waiting.pop()
+        below = inside or bool(BELOW.search(element.named))
+        order.append((element, inside, below))
+        waiting.extend((x, below) for x in element.parts if isinstance(x, Element) and not x.left_out)
+    own = {id(x): x.chars - x.link_chars for x, *_ in order}
+    longest = max((own[id(x)] for x, *_ in order if x.tag == "article"), default=0)
+    holding: set[int] = set()
+    for element, inside, below in reversed(order):
+        size = own[id(element)]
+        most = 2 * size > own[id(root)]
+        article = element.tag == "article" and 2 * size >= longest and not inside and (most or not below)
+        if element.tag == "main" or article or any(id(x) in holding for x in element.parts):
+            holding.add(id(element))
+        elif element.named:
+            element.left_out = below or not most or size < LEAST_ARTICLE
+
+
 def density(element: Element, all_chars: int, all_link_chars: int) -> float:
     """Characters per tag, less where the text is mostly links (composite text density)."""
     chars, links, tags, link_tags = element.chars, element.link_chars, max(element.tags, 1), max(element.link_tags, 1)
@@ -166,6 +192,8 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     measure(page.root, 0, 0)
+    leave_out_named(page.root)
+    measure(page.root, 0, 0)
     measure(page.root, page.root.chars, page.root.link_chars)
     return "\n\n".join(block_texts(select(page.root)))
 
