@@ -4,8 +4,9 @@ A page becomes a tree of elements. An element's density is its characters per
 tag, lowered where much of its text lies in links. What is by its tag or its
 class no part of an article (menus, footers, adverts, notices, forms, reader
 comments) is left out before densities are taken; a class name alone does not
-leave out what holds the article. On the way down from the body, a subtree
-replaces its parent as long as it keeps most of the text.
+leave out what holds the article. The way down from the body follows the
+densest text and ends at the outermost article, or before anything but links
+would be lost.
 """
 
 from __future__ import annotations
@@ -38,15 +39,16 @@ AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|
 FRAME = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+|\bcomments?[-_](?:open|closed)\b", re.I)
 # Of those, what stands below an article and may hold articles of its own.
 BELOW = re.compile(r"(?:^|[\s_-])(?:comments?|comment-?list|disqus|replies|respond|related|recommended)(?:$|[\s_-])", re.I)
+# Elements that are part of a text as a whole.
+WHOLE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure details".split())
 # Characters from which an element that holds most of a page is an article rather than a notice.
 LEAST_ARTICLE = 250
-KEPT_SHARE = 0.8
 
 
 class Element:
     """One element: its tag, its children and texts in order, and counts over its whole subtree."""
 
-    __slots__ = ("tag", "parts", "left_out", "named", "chars", "link_chars", "tags", "link_tags", "density_sum")
+    __slots__ = ("tag", "parts", "left_out", "named", "chars", "link_chars", "tags", "link_tags", "density_sum", "bodies")
 
     def __init__(self, tag: str, left_out: bool = False, named: str = ""):
         self.tag, self.left_out, self.named = tag, left_out, named
@@ -113,6 +115,7 @@ def measure(root: Element, all_chars: int, all_link_chars: int) -> None:
         element.link_chars = element.chars if in_link else sum(x.link_chars for x in below)
         element.tags = sum(x.tags + 1 for x in below)
         element.link_tags = sum(x.link_tags + (x.tag == "a") for x in below)
+        element.bodies = 1 if element.tag in ("article", "main") else sum(x.bodies for x in below)
         element.density_sum = sum(density(x, all_chars, all_link_chars) for x in below) + own
 
 
@@ -147,15 +150,21 @@ def density(element: Element, all_chars: int, all_link_chars: int) -> float:
 
 
 def select(root: Element) -> Element:
-    """From the body down, the smallest subtree that keeps most of the density sum on its path."""
-    chosen = node = root
-    while True:
-        below = [x for x in node.parts if isinstance(x, Element) and not x.left_out and x.tag not in INLINE and x.tag != "p"]
+    """From the body down, the outermost article, or else the smallest subtree beside which there are only links."""
+    chosen = root
+    while chosen.tag not in ("article", "main"):
+        below = [x for x in chosen.parts if isinstance(x, Element) and not x.left_out and x.chars]
         if not below:
-            return chosen
-        node = max(below, key=lambda x: (x.tag in ("article", "main"), x.density_sum))
-        if node.tag in ("article", "main") or node.chars >= KEPT_SHARE * chosen.chars:
-            chosen = node
+            break
+        node = max(below, key=lambda x: (x.bodies > 0, x.density_sum))
+        if node.bodies:
+            alone = node.bodies == chosen.bodies
+        else:
+            alone = node.chars + sum(x.chars for x in below if x is not node and 2 * x.link_chars > x.chars) == chosen.chars
+        if not alone or node.tag in INLINE or node.tag in WHOLE:
+            break
+        chosen = node
+    return chosen
 
 
 def block_texts(element: Element) -> list[str]:

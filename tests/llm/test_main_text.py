@@ -1,9 +1,11 @@
-"""Pages whose article stands in a wrapper with a misleading name."""
+"""Pages whose article stands in a wrapper with a misleading name, or has parts of very unlike length."""
 
 import pytest
 
 from dimforge.llm.main_text import main_text
 
+LONG = "A sentence of some length that fills the page. " * 12
+
 
 @pytest.mark.parametrize("page", [
     '<div class="content-sidebar-wrap"><main><p>Text.</p></main><div class="sidebar">More</div></div>',
@@ -12,3 +14,19 @@ from dimforge.llm.main_text import main_text
 ])
 def test_a_name_does_not_leave_out_the_article(page):
     assert main_text(page) == "Text."
+
+
+def test_a_name_does_not_leave_out_most_of_a_page():
+    assert main_text(f'<div class="page-header-wrap search"><p>{LONG}</p></div><p>End.</p>') == f"{LONG.strip()}\n\nEnd."
+    assert main_text('<div class="cookie-notice">We bake.</div>') == ""
+    assert main_text(f'<div><p>Text.</p></div><div id="comments"><article class="comment">{LONG}</article></div>') == "Text."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><h1>{LONG}</h1><p>Short.</p></article>", f"{LONG.strip()}\n\nShort."),
+    (f"<div><p>Before.</p><ul><li>{LONG}</li></ul></div>", f"Before.\n\n{LONG.strip()}"),
+    ("<main><article>One</article><article>Two</article></main>", "One\n\nTwo"),
+    ("<article><p>Text.</p><article>Card</article><p>End.</p></article>", "Text.\n\nCard\n\nEnd."),
+])
+def test_nothing_of_an_article_is_dropped(page, text):
+    assert main_text(page) == text
