@@ -8,10 +8,6 @@ from dimforge.session import build_session
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -2,7 +2,7 @@
 
 import logging
 
-from conftest import data_dir
+from sample_tables import data_dir
 from dimforge.plans import jobs
 from dimforge.tables import read_table
 

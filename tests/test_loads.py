@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_tables import data_dir
 from dimforge.functions.parse import integral_to_long
 from dimforge.operators import correction as C
 from dimforge.plans import jobs

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from sample_tables import data_dir
 from dimforge.operators import constraints, correction, dedup, keys, profile, reports, scd2
 from dimforge.plans import jobs
 from dimforge.sources import files
