@@ -12,6 +12,7 @@ from dimforge.llm.mixing import mix_documents
 from dimforge.llm.near_duplicates import near_duplicates
 from dimforge.llm.repeated_passages import repeated_passages
 from dimforge.llm.vector_search import top_matches, tree_search
+from dimforge.llm.whitening import whiten
 from dimforge.tables import read_table
 
 # Measured on unit vectors of 64 components: see the tests for the recall that it leaves.
@@ -76,3 +77,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every context limit keeps of all documents' tokens."""
     return totals_by_limit(token_lengths(read_table(spark, tables_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components of the distinct ones, at unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
