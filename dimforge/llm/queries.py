@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import byte_pairs, language_model, toxicity
+from dimforge.llm.exact_duplicates import exact_duplicates
 from dimforge.llm.lengths import token_lengths, totals_by_limit
 from dimforge.llm.main_text import extract
 from dimforge.llm.mixing import mix_documents
@@ -82,3 +83,10 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding on the 16 leading principal components of the distinct ones, at unit variance."""
     return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by their exact text; they arrive in two deliveries, dealt by a checksum of their id."""
+    documents = read_table(spark, tables_dir, "documents")
+    second = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 2 == 1
+    return exact_duplicates([documents.where(~second), documents.where(second)])
