@@ -74,9 +74,10 @@ def known_texts(new: Snapshot, old: Snapshot) -> DataFrame:
             return rows.select(["digest"]).slice(0, 0)
         return rows.select(["digest"]).filter(pa.array(may_hold(found["filter"][0].as_py(), rows["key"].to_numpy().view("u8"))))
 
-    possible = asked.cogroup(filters).applyInArrow(screen, "digest binary")
-    before = old.texts.select("digest", F.col("text").alias("old_text"))
-    pairs = new.texts.join(possible, "digest", "left_semi").join(before, "digest")
+    possible = stored(asked.cogroup(filters).applyInArrow(screen, "digest binary"), "possible_digests")
+    # The possible digests of a bucket fit in memory, and the buckets need no sort to be reduced to them.
+    after, before = (x.texts.join(possible.hint("shuffle_hash"), "digest", "left_semi") for x in (new, old))
+    pairs = after.join(before.select("digest", F.col("text").alias("old_text")), "digest")
     # As a plain equality, the text would become a join key, and the buckets by digest alone would be shuffled.
     return pairs.where(F.col("text").between(F.col("old_text"), F.col("old_text"))).select("digest", "keep_id", "group_size")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import byte_pairs, language_model, toxicity
+from dimforge.llm.collocations import collocations
 from dimforge.llm.exact_duplicates import exact_duplicates
 from dimforge.llm.lengths import token_lengths, totals_by_limit
 from dimforge.llm.main_text import extract
@@ -90,3 +91,8 @@ def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     second = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 2 == 1
     return exact_duplicates([documents.where(~second), documents.where(second)])
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two to four words in each language, of those that occur 30 times or more."""
+    return collocations(read_table(spark, tables_dir, "documents"))
