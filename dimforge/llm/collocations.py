@@ -27,7 +27,7 @@ from dimforge.llm.storage import stored
 from dimforge.llm.tokens import mix, run_hashes, slices, text_bytes
 
 DEPTH = 4
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 # Cells of the screening table, and the pieces that it is merged in.
 CELLS, PIECES = 1 << 25, 64
 # Leaves of one group of prefixes.
@@ -59,7 +59,7 @@ class Words:
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         text = np.searchsorted(at, self.starts, "right") - 1
         self.lang = self.langs.indices.to_numpy()[text]
-        piece = np.concatenate([[0], np.cumsum(breaks)])[self.starts]
+        piece = np.concatenate([[0], np.cumsum(breaks, dtype=np.int32)])[self.starts]
         self.joined = np.zeros(len(self.starts), bool)
         self.joined[:-1] = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
         own, spans = text_bytes(self.langs.dictionary)
