@@ -1,7 +1,8 @@
 """Change detection between a cleaned batch and the current history.
 
 Equality is column by column with ``eqNullSafe``: NULL equals NULL, a NULL
-against a value differs.  A row hash would be cheaper to compare but
+against a value differs; a stored NaN counts as NULL, as cleaned batches hold
+none.  A row hash would be cheaper to compare but
 ``xxhash64(NULL, 'a')`` equals ``xxhash64('a', NULL)``, so it is not used.
 """
 
@@ -11,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from dimforge.tables import TableSpec
 
@@ -22,6 +23,11 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_current") == F.lit(True))
 
 
+def nan_as_null(c: Column, data_type: DataType) -> Column:
+    """The column with NaN as NULL, if its type can hold NaN."""
+    return F.when(~F.isnan(c), c) if isinstance(data_type, (DoubleType, FloatType)) else c
+
+
 def all_equal(pairs: list[tuple[Column, Column]]) -> Column:
     """True when every pair is equal, NULL equal to NULL."""
     if not pairs:
@@ -39,7 +45,8 @@ def exclude_unchanged(batch: DataFrame, current: DataFrame, spec: TableSpec) ->
     batch rows are kept; new and changed rows pass."""
     text = {f.name for f in batch.schema.fields if isinstance(f.dataType, StringType)}
     b = batch.alias("b")
-    c = current.select("src_id", *spec.tracked).alias("c")
+    types = {f.name: f.dataType for f in current.schema.fields}
+    c = current.select("src_id", *[nan_as_null(F.col(a), types[a]).alias(a) for a in spec.tracked]).alias("c")
     cond = [F.col(f"b.{spec.key}") == F.col("c.src_id")]
     cond += [
         _blank_as_null(F.col(f"b.{a}"), a in text).eqNullSafe(_blank_as_null(F.col(f"c.{a}"), a in text))
@@ -56,9 +63,10 @@ def compare_to_current(batch_latest: DataFrame, current: DataFrame, spec: TableS
     key once; later per-key steps reuse that partitioning.
     """
     b = batch_latest.alias("b")
+    types = {f.name: f.dataType for f in current.schema.fields}
     c = current.select(
         F.col("id").alias("cur_id"), F.col("src_id"), F.col("version_id").alias("cur_version"),
-        *[F.col(a).alias(f"cur_{a}") for a in spec.tracked],
+        *[nan_as_null(F.col(a), types[a]).alias(f"cur_{a}") for a in spec.tracked],
     ).alias("c")
     joined = b.join(c, F.col(f"b.{spec.key}") == F.col("c.src_id"), "left")
     same = F.when(

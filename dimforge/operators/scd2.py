@@ -5,9 +5,9 @@ the validity columns ``effective_start_date``, ``effective_end_date`` (NULL
 while current), ``is_current`` and ``version_id``; validity is the half-open
 interval ``[start, end)``.
 
-The merge is a pure DataFrame function.  The batch joins the current rows
-once, on the key, and kept, closed and new rows all come out of that join.
-Non-current history rows are never shuffled: they pass through untouched.
+The merge is a pure DataFrame function.  The batch joins the current rows on
+the key, and kept, closed and new rows come out of that join.  Non-current
+history rows are never shuffled: they pass through untouched.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from dimforge.operators.changes import all_equal, current_rows
+from dimforge.operators.changes import all_equal, current_rows, nan_as_null
 from dimforge.operators.keys import assign_dense_ids
+from dimforge.operators.ordered import OrderedRows
 from dimforge.tables import TableSpec
 
 
@@ -35,55 +35,66 @@ def as_timestamp(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def merge_rows(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
+def merge_rows(current: list[DataFrame], batch_latest: DataFrame, spec: TableSpec, as_of, only_changes: bool = False) -> DataFrame:
     """The effect of one batch on the current rows, as history rows tagged ``_kind``.
 
-    ``batch_latest`` has one row per key (``spec.key`` and the tracked
-    attributes).  The kinds are
+    ``current`` may come in several parts that share no key.  ``batch_latest``
+    has one row per key (``spec.key`` and the tracked attributes).  The kinds are
 
     * kept: current rows that stay current (key absent from the batch, or
-      some current row of the key equals the batch row);
+      some current row of the key equals the batch row); none with ``only_changes``;
     * closed: current rows of changed keys, ended at ``as_of``;
-    * new: one row per new or changed key, ``id`` still NULL, version 1 for
-      a key without a current row, else the highest current version plus 1.
+    * next: one row per changed key, ``id`` still NULL, with the highest
+      current version plus 1;
+    * first: one row per key without a current row, ``id`` still NULL, version 1.
 
     Several current rows for one key are all closed when the key changes.
     NaN in a stored row counts as NULL, as it does in a cleaned batch.
+
+    The join leaves the current rows partitioned by key, which is all that the
+    comparison within a key needs: they are shuffled once, and not at all where
+    they are stored in buckets by key.
     """
     ts = as_timestamp(as_of)
-    cur = current_rows(history).select(*spec.history_columns)
-    types = {f.name: f.dataType for f in cur.schema.fields}
+    types = {f.name: f.dataType for f in current[0].schema.fields}
     batch = batch_latest.select(F.col(spec.key).alias("_key"), *[F.col(a).alias(f"_b_{a}") for a in spec.tracked])
 
-    def known(name: str) -> Column:
-        c = F.col(name)
-        return F.when(~F.isnan(c), c) if isinstance(types[name], (DoubleType, FloatType)) else c
-
-    stored, sent = F.col("src_id").isNotNull(), F.col("_key").isNotNull()
-    same = stored & sent & all_equal([(F.col(f"_b_{a}"), known(a)) for a in spec.tracked])
-    w = Window.partitionBy(F.coalesce("_key", "src_id"))
-    pairs = (
-        cur.join(batch, F.col("src_id") == F.col("_key"), "full_outer")
-        .withColumn("_changed", sent & ~F.max(same).over(w))
-        .withColumn("_version", F.coalesce(F.max("version_id").over(w), F.lit(0)) + 1)
-        .withColumn("_first", F.row_number().over(w.orderBy("id")) == 1)
-    )
+    sent = F.col("_key").isNotNull()
+    same = sent & all_equal([(F.col(f"_b_{a}"), nan_as_null(F.col(a), types[a])) for a in spec.tracked])
+    by_id = Window.partitionBy("src_id").orderBy("id")
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     closing = {"effective_end_date": ts, "is_current": F.lit(False)}
-    opening = {
-        "src_id": F.col("_key"), "effective_start_date": ts, "is_current": F.lit(True), "version_id": F.col("_version"),
-        **{a: F.col(f"_b_{a}") for a in spec.tracked},
-    }
 
     def row(kind: Column, values: dict[str, Column]) -> Column:
         return F.struct(kind.alias("_kind"), *[values[c].cast(types[c]).alias(c) for c in spec.history_columns])
 
+    def opening(kind: str, version: Column) -> Column:
+        values = {
+            "id": F.lit(None), "src_id": F.col("_key"), "effective_start_date": ts, "effective_end_date": F.lit(None),
+            "is_current": F.lit(True), "version_id": version, **{a: F.col(f"_b_{a}") for a in spec.tracked},
+        }
+        return row(F.lit(kind), values)
+
     old = row(
         F.when(F.col("_changed"), F.lit("closed")).otherwise(F.lit("kept")),
         {c: F.when(F.col("_changed"), closing[c]).otherwise(F.col(c)) if c in closing else F.col(c) for c in spec.history_columns},
     )
-    new = row(F.lit("new"), {c: opening.get(c, F.lit(None)) for c in spec.history_columns})
-    rows = F.array_compact(F.array(F.when(stored, old), F.when(F.col("_changed") & F.col("_first"), new)))
-    return pairs.select(F.explode(rows).alias("_row")).select("_row.*")
+    rows = F.array_compact(F.array(old, F.when(F.col("_changed") & F.col("_first"), opening("next", F.col("_version")))))
+
+    def compared(part: DataFrame) -> DataFrame:
+        pairs = (
+            part.select(*spec.history_columns).join(batch, F.col("src_id") == F.col("_key"), "inner" if only_changes else "left")
+            .withColumn("_changed", sent & ~F.max(same).over(whole))
+            .withColumn("_version", F.max("version_id").over(whole) + 1)
+            .withColumn("_first", F.row_number().over(by_id) == 1)
+        )
+        return (pairs.where("_changed") if only_changes else pairs).select(F.explode(rows).alias("_row"))
+
+    unknown = batch.where(sent)
+    for part in current:
+        unknown = unknown.join(part.select("src_id"), F.col("_key") == F.col("src_id"), "left_anti")
+    first = unknown.select(opening("first", F.lit(1)).alias("_row"))
+    return reduce(DataFrame.unionByName, [*map(compared, current), first]).select("_row.*")
 
 
 def next_id_value(history: DataFrame) -> int:
@@ -115,22 +126,22 @@ def scd2_merge(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_
     ids form the dense range above the largest existing id.
     """
     # Numbering reads the new rows more than once, so the merge is written out first.
-    rows = merge_rows(history, batch_latest, spec, as_of).checkpoint()
-    new = rows.where("_kind = 'new'").select(*spec.history_columns)
+    rows = merge_rows([current_rows(history)], batch_latest, spec, as_of).checkpoint()
+    new = rows.where(F.col("_kind").isin("next", "first")).select(*spec.history_columns)
     numbered = number_new_rows(new, next_id_value(history), materialize=False)
     untouched = history.where(~F.coalesce(F.col("is_current"), F.lit(False))).select(*spec.history_columns)
-    return untouched.unionByName(rows.where("_kind != 'new'").drop("_kind")).unionByName(numbered)
+    return untouched.unionByName(rows.where(F.col("_kind").isin("kept", "closed")).drop("_kind")).unionByName(numbered)
 
 
 def scd2_expire(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """Current rows the batch closes: ``id, src_id, version_id, effective_end_date``."""
-    closed = merge_rows(history, batch_latest, spec, as_of).where("_kind = 'closed'")
+    closed = merge_rows([current_rows(history)], batch_latest, spec, as_of, only_changes=True).where("_kind = 'closed'")
     return closed.select("id", "src_id", "version_id", "effective_end_date")
 
 
 def scd2_new_versions(history: DataFrame, batch_latest: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """New current versions the batch inserts, without surrogate ids."""
-    new = merge_rows(history, batch_latest, spec, as_of).where("_kind = 'new'")
+    new = merge_rows([current_rows(history)], batch_latest, spec, as_of, only_changes=True).where(F.col("_kind").isin("next", "first"))
     return new.select("src_id", *spec.tracked, "effective_start_date", "version_id")
 
 
@@ -149,32 +160,30 @@ def scd2_initial_load(batch_latest: DataFrame, spec: TableSpec, as_of) -> DataFr
     return number_new_rows(rows, 1)
 
 
-def scd2_replay(cleaned: DataFrame, spec: TableSpec, batch: str = "load_date", order_by: str = "seq") -> DataFrame:
+def scd2_replay(cleaned: DataFrame, spec: TableSpec, batch: str = "load_date", order_by: str = "seq", share: int | None = None) -> DataFrame:
     """Replay landing rows as a change log into a fresh history.
 
     Per key, rows ordered by (batch, order_by); a row equal to the previous
     one on every tracked attribute is dropped; each remaining row is a
     version starting at its batch date plus ``order_by`` microseconds and
     ending where the next begins.  Ids are dense from 1 in an open order.
+    A key with more than ``share`` rows is replayed by several tasks.
     """
-    key = spec.key
-    w = Window.partitionBy(key).orderBy(batch, order_by)
-    rows = cleaned.where(F.col(key).isNotNull())
-    prev_same = all_equal([(F.col(a), F.lag(a).over(w)) for a in spec.tracked])
-    rows = rows.withColumn("_first", F.row_number().over(w) == 1).withColumn("_prev_same", prev_same)
-    versions = rows.where(F.col("_first") | ~F.col("_prev_same"))
     start = F.timestamp_add("MICROSECOND", F.col(order_by), F.col(batch).cast("timestamp_ntz"))
-    versions = versions.withColumn("effective_start_date", start)
-    w2 = Window.partitionBy(key).orderBy(batch, order_by)
-    versions = (
-        versions.withColumn("version_id", F.row_number().over(w2).cast("long"))
-        .withColumn("effective_end_date", F.lead("effective_start_date").over(w2))
-        .withColumn("is_current", F.col("effective_end_date").isNull())
-        .withColumn("src_id", F.col(key))
-        .withColumn("id", F.lit(None).cast("long"))
-        .select(*spec.history_columns)
-    )
-    return number_new_rows(versions, 1)
+    rows = cleaned.select(*spec.columns, start.alias("effective_start_date"), batch, order_by).checkpoint()
+    log = OrderedRows(rows, spec.key, [batch, order_by], _microseconds("effective_start_date"), share)
+    state = F.struct(*spec.tracked)
+    versions = log.neighbour("_before", state).where(~state.eqNullSafe(F.col("_before"))).checkpoint()
+    numbered = versions.sum_before("_earlier", F.lit(1)).neighbour("effective_end_date", F.col("effective_start_date"), after=True).rows
+    history = numbered.withColumns({
+        "version_id": (F.col("_earlier") + 1).cast("long"), "is_current": F.col("effective_end_date").isNull(),
+        "src_id": F.col(spec.key), "id": F.lit(None).cast("long"),
+    })
+    return number_new_rows(history.select(*spec.history_columns), 1)
+
+
+def _microseconds(timestamp: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(timestamp))
 
 
 def rows_valid_at(history: DataFrame, t) -> DataFrame:
@@ -186,7 +195,7 @@ def rows_valid_at(history: DataFrame, t) -> DataFrame:
     )
 
 
-def history_integrity(history: DataFrame, table_name: str) -> DataFrame:
+def history_integrity(history: DataFrame, table_name: str, share: int | None = None) -> DataFrame:
     """Count breaches of the history invariants; zero counts are listed.
 
     * duplicate_id: rows whose id occurs more than once;
@@ -196,6 +205,8 @@ def history_integrity(history: DataFrame, table_name: str) -> DataFrame:
     * overlap: pairs of rows of one key whose intervals intersect, counted
       by a sweep over start and end events, never by listing pairs;
     * version_gap: keys whose versions by start date are not 1..n.
+
+    A key with more than ``share`` rows is checked by several tasks.
     """
     h = history.select("id", "src_id", "effective_start_date", "effective_end_date", "is_current", "version_id")
     current, ended = F.col("is_current"), F.col("effective_end_date").isNotNull()
@@ -218,15 +229,14 @@ def history_integrity(history: DataFrame, table_name: str) -> DataFrame:
     )
     ends = F.array(*[F.struct(F.col(c).alias("t"), F.lit(kind).alias("kind")) for kind, c in ((1, "effective_start_date"), (0, "effective_end_date"))])
     events = nonempty.select("src_id", "id", F.explode(ends).alias("_end")).select("src_id", "id", "_end.*").where("t is not null")
-    ws = Window.partitionBy("src_id").orderBy("t", "kind", "id").rowsBetween(Window.unboundedPreceding, -1)
     delta = F.when(F.col("kind") == 1, 1).otherwise(-1)
-    open_before = F.coalesce(F.sum(delta).over(ws), F.lit(0))
-    overlap = events.withColumn("_open", open_before).where(F.col("kind") == 1).agg(F.sum("_open").alias("overlap"))
-    wv = Window.partitionBy("src_id").orderBy("effective_start_date", "version_id", "id")
+    swept = OrderedRows(events, "src_id", ["t", "kind", "id"], _microseconds("t"), share).sum_before("_open", delta)
+    overlap = swept.rows.where(F.col("kind") == 1).agg(F.sum("_open").alias("overlap"))
+    order = ["effective_start_date", "version_id", "id"]
+    ranked = OrderedRows(h, "src_id", order, F.coalesce(_microseconds(order[0]), F.lit(-(2**63))), share).sum_before("_earlier", F.lit(1))
     gaps = (
-        h.withColumn("_rn", F.row_number().over(wv))
-        .groupBy("src_id")
-        .agg(F.count_if(~F.col("version_id").eqNullSafe(F.col("_rn"))).alias("bad"))
+        ranked.rows.groupBy("src_id")
+        .agg(F.count_if(~F.col("version_id").eqNullSafe(F.col("_earlier") + 1)).alias("bad"))
         .agg(F.count_if(F.col("bad") > 0).alias("version_gap"))
     )
     counts = [

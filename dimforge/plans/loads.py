@@ -7,8 +7,8 @@ One load, for one ``load_date``:
 2. report constraint breaches and set aside (quarantine) rows missing a
    required key, flag or number;
 3. correct the free-text column through the correction cache (leads);
-4. keep the latest row per key and merge it into the current history;
-5. number the new versions and commit the run.
+4. keep the latest row per key and compare it with the current history;
+5. number the new versions, append them and commit the run with its counts.
 
 A load whose ``load_date`` is already committed returns the stored history
 unchanged, so reruns and retries are safe.  A load stopped part-way leaves
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from dimforge.operators.constraints import check_constraints
 from dimforge.operators.correction import Corrector, correct_with_cache
 from dimforge.operators.dedup import latest_per_key
-from dimforge.operators.scd2 import merge_rows, next_id_value, number_new_rows
+from dimforge.operators.scd2 import merge_rows, number_new_rows
 from dimforge.plans.cleaning import clean_table, split_quarantine
 from dimforge.sources.store import CorrectionCache, HistoryStore
 from dimforge.tables import TableSpec
@@ -66,36 +66,61 @@ def daily_load(
         return store.read()
     as_of = as_of or midnight(load_date)
     run = store.new_run(load_date)
+    folder = store.run_path(run)
 
     batch = landing.where(F.col(spec.batch) == F.lit(load_date))
-    clean_table(batch, spec).write.parquet(f"{run}/cleaned")
-    cleaned = spark.read.parquet(f"{run}/cleaned")
+    clean_table(batch, spec).write.parquet(f"{folder}/cleaned")
+    cleaned = spark.read.parquet(f"{folder}/cleaned")
     _step(on_step, "cleaned")
 
-    _, quarantined = split_quarantine(cleaned, spec)
-    quarantined.write.parquet(f"{run}/quarantine")
-    check_constraints(cleaned, spec).write.parquet(f"{run}/constraints")
+    loadable, quarantined = split_quarantine(cleaned, spec)
+    store.set_aside(run, quarantined)
+    check_constraints(cleaned, spec).write.parquet(f"{folder}/constraints")
     _step(on_step, "checked")
 
-    loadable, _ = split_quarantine(cleaned, spec)
+    keys = loadable.select(spec.key)
     if spec.free_text and corrector is not None and cache is not None:
         loadable = correct_with_cache(loadable, spec.free_text, corrector, cache)
         _step(on_step, "corrected")
 
-    latest = latest_per_key(loadable.select(*spec.columns, spec.order_by), spec.key, spec.order_by)
-    history = store.read()
-    merge_rows(history, latest, spec, as_of).write.partitionBy("_kind").parquet(store.parts_path(run))
+    latest_per_key(loadable.select(*spec.columns, spec.order_by), spec.key, spec.order_by).write.parquet(f"{folder}/latest")
+    latest = spark.read.parquet(f"{folder}/latest")
+    merge_rows(store.current(), latest, spec, as_of, only_changes=True).write.parquet(f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
     _step(on_step, "merged")
 
-    new = store.parts("new", [run])
-    number_new_rows(new, next_id_value(history), materialize=False).write.parquet(f"{run}/new")
+    new = changes.where(F.col("_kind").isin("next", "first"))
+    store.add_versions(run, number_new_rows(new.drop("_kind"), store.next_id(), materialize=False))
     _step(on_step, "numbered")
 
-    store.commit(run, load_date, as_of)
+    counts = {"rows_read": batch.count(), **load_counts(cleaned.count(), keys, new, store.several_current(), spec)}
+    counts["repeats_dropped"] = counts["rows_read"] - cleaned.count()
+    store.commit(run, load_date, as_of, counts)
     _step(on_step, "committed")
     return store.read()
 
 
+def load_counts(cleaned: int, keys: DataFrame, new: DataFrame, several: DataFrame, spec: TableSpec) -> dict[str, int]:
+    """What became of the cleaned rows of a load, each counted once.
+
+    ``keys`` are the keys of all loadable rows and ``new`` the versions that
+    the load adds.  Keys in ``several`` had several current rows when the
+    history began; what a load does with them is counted apart.
+    """
+    per_key = keys.groupBy(F.col(spec.key).alias("src_id")).agg(F.count(F.lit(1)).alias("rows"))
+    label = (
+        F.when(F.col("several"), F.lit("several_current")).when(F.col("_kind") == "first", F.lit("new_keys"))
+        .when(F.col("_kind") == "next", F.lit("changed_keys")).otherwise(F.lit("unchanged_keys"))
+    )
+    found = (
+        per_key.join(new.select("src_id", "_kind"), "src_id", "left").join(several.withColumn("several", F.lit(True)), "src_id", "left")
+        .groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows")).collect()
+    )
+    counts = dict.fromkeys(("new_keys", "changed_keys", "unchanged_keys", "several_current"), 0) | {r["label"]: r["keys"] for r in found}
+    loadable = sum(r["rows"] for r in found)
+    return counts | {"quarantined": cleaned - loadable, "superseded": loadable - sum(r["keys"] for r in found)}
+
+
 def backfill(
     spark: SparkSession,
     landing: DataFrame,

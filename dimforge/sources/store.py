@@ -1,38 +1,45 @@
-"""Append-only stores on shared storage: history snapshots and the correction cache.
+"""Append-only stores on shared storage: the versioned history and the correction cache.
 
-Parquet folders offer no MERGE or DELETE, so each load writes into a fresh
-run folder and becomes visible only when one row is appended to the store's
-commit log.  A stopped run leaves an unreferenced folder that readers never
-see, the previous state stays readable throughout, and nothing is ever
+A load writes its results first and becomes visible only when one row is
+appended to the store's commit log.  A stopped run leaves files that readers
+never see, the previous state stays readable throughout, and nothing is ever
 overwritten or removed.  One writer per store is assumed.
 
 History layout under ``root``::
 
-    _commits/                 one row per completed load
+    _commits/                     one row per completed load or compaction, with its counts
+    current-<uid>/                the current rows a store starts from, in buckets by key
+    closed-<uid>/                 the closed rows a compaction found
+    versions/                     new versions of all loads, in buckets by key
+    quarantine/_run=<run>/        rows set aside, with the reason
     runs/<load_date>-<uid>/
-        cleaned/              the cleaned batch, staged once
-        quarantine/           rows set aside, with the reason
-        constraints/          constraint report of the batch
-        new/                  new versions with surrogate ids
-    parts/_run=<load_date>-<uid>/
-        _kind=kept/           current rows that stay current
-        _kind=closed/         rows this load closed
-        _kind=new/            new versions before numbering
-
-The history is the base table's non-current rows, the closed rows of every
-completed run, and the kept and new rows of the latest completed run.
+        cleaned/                  the cleaned batch, staged once
+        constraints/              constraint report of the batch
+        latest/                   the last row of each key
+        changes/                  what the batch closes and adds, before numbering
+
+A load appends its new versions and nothing else: a stored version ends where
+the key's next one starts, so no stored row is written again.  Both tables have
+the same buckets, so a batch meets the stored rows of its keys where they lie,
+and only the batch is shuffled.  ``compact`` folds the appended versions into a
+new start when many have gathered.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-COMMIT_DDL = "seq bigint, load_date date, as_of timestamp_ntz, run_path string, committed_at timestamp"
+COMMIT_DDL = (
+    "seq bigint, load_date date, as_of timestamp_ntz, run_path string, committed_at timestamp, "
+    "counts map<string, bigint>, columns string, buckets int, closed_path string"
+)
 
 
 def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -56,61 +63,160 @@ class CommitLog:
         df = read_or_empty(self.spark, self.path, COMMIT_DDL)
         return sorted(df.collect(), key=lambda r: r["seq"])
 
-    def append(self, load_date, as_of, run_path: str) -> None:
+    def append(self, load_date, as_of, run_path: str, **details) -> None:
+        """Commit a run; ``details`` fill the further columns of the log."""
         seq = len(self.rows()) + 1
-        row = [(seq, load_date, as_of, run_path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        row = [(seq, load_date, as_of, run_path, now, *[details.get(c) for c in ("counts", "columns", "buckets", "closed_path")])]
         self.spark.createDataFrame(row, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.path)
 
 
+def _columns(ddl: str) -> dict[str, str]:
+    """Column names and types of a flat schema."""
+    return dict(c.strip().split(" ", 1) for c in ddl.split(","))
+
+
 class HistoryStore:
-    """Versioned type 2 history on shared storage."""
+    """Versioned type 2 history on shared storage.
+
+    ``base`` is the history before the first load.  ``ddl`` may name columns
+    that the stored history lacks: older rows then hold NULL in them.  Columns
+    that only stored rows have are kept.  ``buckets`` counts for a new store
+    only and defaults to the session's shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, ddl: str, base: DataFrame | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ddl = ddl
         self.base = base
         self.log = CommitLog(spark, f"{self.root}/_commits")
+        stored = [r["columns"] for r in self.log.rows() if r["columns"]]
+        self.columns = _columns(ddl) | (_columns(stored[-1]) if stored else {})
+        self._new_buckets = buckets
+
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{c} {t}" for c, t in self.columns.items())
 
     def commits(self) -> list:
-        return self.log.rows()
+        """The completed loads, oldest first."""
+        return [r for r in self.log.rows() if r["load_date"] is not None]
 
     def is_loaded(self, load_date) -> bool:
         return any(r["load_date"] == load_date for r in self.commits())
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.ddl)
+    # ---- tables in buckets
+
+    def _table(self, folder: str, ddl: str, buckets: int) -> str:
+        """The catalog name of a bucketed folder.  A wider schema gets a name of its own over the same files."""
+        name = "history_" + hashlib.md5(f"{self.root}/{folder} {ddl}".encode()).hexdigest()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
+            f"CLUSTERED BY (src_id) INTO {buckets} BUCKETS LOCATION '{self.root}/{folder}'"
+        )
+        self.spark.catalog.refreshTable(name)
+        return name
+
+    def _write(self, rows: DataFrame, folder: str, ddl: str, buckets: int) -> None:
+        """Append rows to a bucketed folder, one file for each bucket that gets any."""
+        rows.select(*_columns(ddl)).repartition(buckets, "src_id").write.insertInto(self._table(folder, ddl, buckets))
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """Rows with the store's columns; missing ones are NULL."""
+        return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in self.columns.items()])
+
+    def _log(self) -> tuple[Row, list[Row]]:
+        """The commit that the history starts from and the loads since; a new store first puts the base's current rows into buckets."""
+        rows = self.log.rows()
+        starts = [r for r in rows if r["buckets"]]
+        if starts:
+            return starts[-1], [r for r in rows if r["seq"] > starts[-1]["seq"]]
+        buckets = self._new_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._start_from(self._base().where(F.col("is_current")), None, buckets), []
+
+    def _start_from(self, current: DataFrame, closed_path: str | None, buckets: int) -> Row:
+        folder = f"current-{uuid.uuid4().hex[:12]}"
+        self._write(current, folder, self.ddl, buckets)
+        self.log.append(None, None, folder, columns=self.ddl, buckets=buckets, closed_path=closed_path)
+        return self.log.rows()[-1]
+
+    def _base(self) -> DataFrame:
+        return self._fitted(self.base) if self.base is not None else self.spark.createDataFrame([], self.ddl)
+
+    def _parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Rows closed before the start, rows current at the start, and versions added since (with their ``_load``)."""
+        start, later = self._log()
+        closed = self.spark.read.schema(self.ddl).parquet(start["closed_path"]) if start["closed_path"] else self._base().where(~F.coalesce("is_current", F.lit(False)))
+        current = self.spark.table(self._table(start["run_path"], self.ddl, start["buckets"]))
+        loads = {r["run_path"]: r["seq"] for r in later}
+        versions = self.spark.table(self._table("versions", f"{self.ddl}, _run string", start["buckets"]))
+        number = F.element_at(F.create_map(*[F.lit(x) for pair in loads.items() for x in pair]), F.col("_run")) if loads else F.lit(0)
+        return closed, current, versions.where(F.col("_run").isin(list(loads))).withColumn("_load", number).drop("_run")
+
+    def _ended(self, current: DataFrame, added: DataFrame) -> list[DataFrame]:
+        """The rows current at the start and the versions since, each ended where the key's next version starts."""
+
+        def ended(rows: DataFrame) -> DataFrame:
+            end = {"effective_end_date": F.coalesce("_next", "effective_end_date"), "is_current": F.col("_next").isNull()}
+            return rows.withColumns(end).select(*self.columns)
+
+        first = added.groupBy("src_id").agg(F.min_by("effective_start_date", "_load").alias("_next"))
+        later = F.lead("effective_start_date").over(Window.partitionBy("src_id").orderBy("_load"))
+        # The versions since the start are few: each bucket's are looked up while the bucket is read.
+        return [ended(current.join(first.hint("shuffle_hash"), "src_id", "left")), ended(added.withColumn("_next", later))]
 
     def read(self) -> DataFrame:
-        """The history as of the latest completed load.
+        """The history as of the latest completed load."""
+        if not self.log.rows():
+            return self._base()
+        closed, current, added = self._parts()
+        return reduce(DataFrame.unionByName, [closed.select(*self.columns), *self._ended(current, added)])
 
-        One scan covers what all loads closed, however many there were."""
-        cols = [c.strip().split(" ")[0] for c in self.ddl.split(",")]
-        base = self.base.select(*cols) if self.base is not None else self._empty()
-        runs = [r["run_path"] for r in self.commits()]
-        if not runs:
-            return base
-        new = self.spark.read.schema(self.ddl).parquet(f"{runs[-1]}/new")
-        out = base.where(~F.coalesce(F.col("is_current"), F.lit(False)))
-        for part in (self.parts("closed", runs), self.parts("kept", runs[-1:]), new):
-            out = out.unionByName(part.select(*cols))
-        return out
-
-    def parts_path(self, run_path: str) -> str:
-        """Where the merged rows of a run lie."""
-        return f"{self.root}/parts/_run={run_path.rsplit('/', 1)[-1]}"
-
-    def parts(self, kind: str, runs: list[str]) -> DataFrame:
-        """Merged rows of one kind from the given runs; other folders are pruned."""
-        names = [r.rsplit("/", 1)[-1] for r in runs]
-        rows = self.spark.read.schema(f"{self.ddl}, _run string, _kind string").parquet(f"{self.root}/parts")
-        return rows.where((F.col("_kind") == kind) & F.col("_run").isin(names)).drop("_run", "_kind")
+    def current(self) -> list[DataFrame]:
+        """The current rows in two parts, each in buckets by ``src_id``; a key's rows lie in one of them."""
+        return [part.where(F.col("is_current")) for part in self._ended(*self._parts()[1:])]
 
-    def new_run(self, load_date) -> str:
-        return f"{self.root}/runs/{load_date}-{uuid.uuid4().hex[:12]}"
+    def several_current(self) -> DataFrame:
+        """Keys that had more than one current row at the start."""
+        return self._parts()[1].groupBy("src_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("src_id")
 
-    def commit(self, run_path: str, load_date, as_of) -> None:
-        self.log.append(load_date, as_of, run_path)
+    def next_id(self) -> int:
+        """The smallest surrogate id above all stored ones."""
+        largest = [part.agg(F.max("id").alias("id")) for part in self._parts()]
+        return (largest[0].unionByName(largest[1]).unionByName(largest[2]).agg(F.max("id")).first()[0] or 0) + 1
+
+    # ---- loads
+
+    def new_run(self, load_date) -> str:
+        """A name for a load, which is also its folder under ``runs``."""
+        return f"{load_date}-{uuid.uuid4().hex[:12]}"
+
+    def run_path(self, run: str) -> str:
+        return f"{self.root}/runs/{run}"
+
+    def add_versions(self, run: str, versions: DataFrame) -> None:
+        """Append a run's new versions; they count once the run is committed."""
+        start, _ = self._log()
+        self._write(self._fitted(versions).withColumn("_run", F.lit(run)), "versions", f"{self.ddl}, _run string", start["buckets"])
+
+    def set_aside(self, run: str, rows: DataFrame) -> None:
+        """Store rows that a run does not load."""
+        rows.write.parquet(f"{self.root}/quarantine/_run={run}")
+
+    def quarantine(self, ddl: str) -> DataFrame:
+        """The rows that committed loads set aside, with the load's name as ``run``."""
+        rows = read_or_empty(self.spark, f"{self.root}/quarantine", f"{ddl}, _run string")
+        return rows.where(F.col("_run").isin([r["run_path"] for r in self.commits()])).withColumnRenamed("_run", "run")
+
+    def commit(self, run: str, load_date, as_of, counts: dict[str, int] | None = None) -> None:
+        self.log.append(load_date, as_of, run, counts=counts, columns=self.ddl)
+
+    def compact(self) -> None:
+        """Write the history anew as a start without later versions, so that reads need not end rows any more."""
+        buckets, history = self._log()[0]["buckets"], self.read()
+        closed = f"{self.root}/closed-{uuid.uuid4().hex[:12]}"
+        history.where(~F.col("is_current")).write.parquet(closed)
+        self._start_from(history.where(F.col("is_current")), closed, buckets)
 
 
 CACHE_DDL = "best_time_to_call string, correction_best_time_to_call string, entry_no bigint"
