@@ -12,6 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def microseconds(timestamp: str) -> Column:
+    """A ``timestamp_ntz`` column as microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(timestamp))
+
+
 class OrderedRows:
     """``rows`` by ``key``, each key's rows in the order of ``order_by``; rows without a key are left out.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.changes import all_equal, current_rows, nan_as_null
 from dimforge.operators.keys import assign_dense_ids
-from dimforge.operators.ordered import OrderedRows
+from dimforge.operators.ordered import OrderedRows, microseconds
 from dimforge.tables import TableSpec
 
 
@@ -171,7 +171,7 @@ def scd2_replay(cleaned: DataFrame, spec: TableSpec, batch: str = "load_date", o
     """
     start = F.timestamp_add("MICROSECOND", F.col(order_by), F.col(batch).cast("timestamp_ntz"))
     rows = cleaned.select(*spec.columns, start.alias("effective_start_date"), batch, order_by).checkpoint()
-    log = OrderedRows(rows, spec.key, [batch, order_by], _microseconds("effective_start_date"), share)
+    log = OrderedRows(rows, spec.key, [batch, order_by], microseconds("effective_start_date"), share)
     state = F.struct(*spec.tracked)
     versions = log.neighbour("_before", state).where(~state.eqNullSafe(F.col("_before"))).checkpoint()
     numbered = versions.sum_before("_earlier", F.lit(1)).neighbour("effective_end_date", F.col("effective_start_date"), after=True).rows
@@ -182,10 +182,6 @@ def scd2_replay(cleaned: DataFrame, spec: TableSpec, batch: str = "load_date", o
     return number_new_rows(history.select(*spec.history_columns), 1)
 
 
-def _microseconds(timestamp: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(timestamp))
-
-
 def rows_valid_at(history: DataFrame, t) -> DataFrame:
     """The version of each key valid at instant ``t`` (half-open intervals)."""
     ts = as_timestamp(t)
@@ -230,10 +226,10 @@ def history_integrity(history: DataFrame, table_name: str, share: int | None = N
     ends = F.array(*[F.struct(F.col(c).alias("t"), F.lit(kind).alias("kind")) for kind, c in ((1, "effective_start_date"), (0, "effective_end_date"))])
     events = nonempty.select("src_id", "id", F.explode(ends).alias("_end")).select("src_id", "id", "_end.*").where("t is not null")
     delta = F.when(F.col("kind") == 1, 1).otherwise(-1)
-    swept = OrderedRows(events, "src_id", ["t", "kind", "id"], _microseconds("t"), share).sum_before("_open", delta)
+    swept = OrderedRows(events, "src_id", ["t", "kind", "id"], microseconds("t"), share).sum_before("_open", delta)
     overlap = swept.rows.where(F.col("kind") == 1).agg(F.sum("_open").alias("overlap"))
     order = ["effective_start_date", "version_id", "id"]
-    ranked = OrderedRows(h, "src_id", order, F.coalesce(_microseconds(order[0]), F.lit(-(2**63))), share).sum_before("_earlier", F.lit(1))
+    ranked = OrderedRows(h, "src_id", order, F.coalesce(microseconds(order[0]), F.lit(-(2**63))), share).sum_before("_earlier", F.lit(1))
     gaps = (
         ranked.rows.groupBy("src_id")
         .agg(F.count_if(~F.col("version_id").eqNullSafe(F.col("_earlier") + 1)).alias("bad"))

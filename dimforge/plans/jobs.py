@@ -23,6 +23,7 @@ from dimforge.functions import text as T
 from dimforge.operators import constraints as K
 from dimforge.operators import correction as C
 from dimforge.operators import dedup as D
+from dimforge.operators import histories as H
 from dimforge.operators import keys as KEYS
 from dimforge.operators import profile as PR
 from dimforge.operators import reports as R
@@ -292,6 +293,40 @@ def run_history_integrity(spark, tables_dir):
     )
 
 
+def run_repair_histories(spark, tables_dir):
+    """Both histories mended and stored with the rows set aside; returns the mended validity columns."""
+    root, out = new_work_path(spark, "repaired"), []
+    for name in ("lead_history", "sale_history"):
+        mended, aside = H.repair_history(_t(spark, tables_dir, name))
+        mended.write.parquet(f"{root}/{name}")
+        aside.write.parquet(f"{root}/{name}_set_aside")
+        out.append(spark.read.parquet(f"{root}/{name}").select(
+            F.lit(name).alias("table_name"), "id", "src_id", "effective_start_date", "effective_end_date", "is_current", "version_id"))
+    return out[0].unionByName(out[1])
+
+
+def run_attribute_changes(spark, tables_dir):
+    """Every attribute that a new version changed, in both histories."""
+    parts = [H.attribute_changes(_t(spark, tables_dir, f"{spec.name}_history"), spec, f"{spec.name}_history") for spec in (LEADS, SALES)]
+    return parts[0].unionByName(parts[1])
+
+
+def run_sales_lead_at_reservation(spark, tables_dir):
+    """Current sales with their lead's state when the unit was reserved."""
+    return H.sales_lead_at_reservation(_t(spark, tables_dir, "sale_history"), _t(spark, tables_dir, "lead_history"))
+
+
+def run_source_deletes(spark, tables_dir):
+    """Leads and sales that the newest extract no longer has."""
+    parts = [H.source_deletes(_t(spark, tables_dir, f"{n}_landing"), _t(spark, tables_dir, f"{n}_history"), f"{n}_history") for n in ("lead", "sale")]
+    return parts[0].unionByName(parts[1])
+
+
+def run_status_flow(spark, tables_dir):
+    """Stays of leads in each status and the status that follows."""
+    return H.status_flow(_t(spark, tables_dir, "lead_history"))
+
+
 def run_extract_snapshot(spark, tables_dir, only_current: bool = True):
     """The lead history, or only its current rows, as a load starts from it."""
     return FS.extract_snapshot(spark, f"{tables_dir.rstrip('/')}/lead_history.parquet", only_current)
@@ -480,6 +515,15 @@ def run_stage_parquet(spark, tables_dir):
     return FS.stage_parquet(_t(spark, tables_dir, "sale_landing"), new_work_path(spark, "staging") + "/sale_landing")
 
 
+def run_full_refresh(spark, tables_dir, name: str = "lead_sheet"):
+    """The named table replaced with each lead extract in turn, then read by its name."""
+    landing = _t(spark, tables_dir, "lead_landing")
+    location = new_work_path(spark, name)
+    for d in L.load_dates(landing):
+        FS.full_refresh(landing.where(F.col("load_date") == F.lit(d)), name, location)
+    return spark.table(name)
+
+
 def run_write_csv(spark, tables_dir):
     """The summary exported to CSV by overwrite, then appended, and read back."""
     summary = run_lead_sale_summary(spark, tables_dir).select("lead_id", "sales_count", "sales_ids")
@@ -634,6 +678,32 @@ def run_sales_backfill(spark, tables_dir):
     return L.backfill(spark, landing, history_store(spark, tables_dir, SALES), SALES)
 
 
+def _nightly_loads(spark, tables_dir, corrector):
+    """Every extract date loaded in turn, leads and sales, each run knowing only what earlier runs stored; returns both stores."""
+    root = new_work_path(spark, "nightly")
+    lead_dates, sale_dates = (L.load_dates(_t(spark, tables_dir, name)) for name in ("lead_landing", "sale_landing"))
+    for d in sorted({*lead_dates, *sale_dates}):
+        if d in lead_dates:
+            run_leads_daily_load(spark, tables_dir, d, corrector, root)
+        if d in sale_dates:
+            run_sales_daily_load(spark, tables_dir, d, root)
+    return [(spec, history_store(spark, tables_dir, spec, f"{root}/{spec.name}_history")) for spec in (LEADS, SALES)]
+
+
+def run_nightly_load_report(spark, tables_dir, corrector=C.upper_case_corrector):
+    """What each nightly load of leads and sales did with its rows."""
+    reports = [store.load_report().select(F.lit(f"{spec.name}_landing").alias("table_name"), "*") for spec, store in _nightly_loads(spark, tables_dir, corrector)]
+    return reports[0].unionByName(reports[1])
+
+
+def run_quarantine_history(spark, tables_dir, corrector=C.upper_case_corrector):
+    """What all nightly loads of leads and sales set aside, with the run and the reason."""
+    columns = "id bigint, load_date date, seq bigint, reason string"
+    parts = [store.quarantine(columns).select(F.lit(f"{spec.name}_landing").alias("table_name"), "load_date", "seq", "run", "id", "reason")
+             for spec, store in _nightly_loads(spark, tables_dir, corrector)]
+    return parts[0].unionByName(parts[1])
+
+
 def run_table_shape(spark, tables_dir):
     """Row and column counts at each step of the earliest daily lead load."""
     landing = _t(spark, tables_dir, "lead_landing")

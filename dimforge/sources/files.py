@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators import workbook as WB
-from dimforge.operators.changes import current_rows
+from dimforge.operators.changes import current_rows, nan_as_null
 from dimforge.sources.store import CommitLog
 
 
@@ -48,6 +48,29 @@ def read_staged(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(versions[-1]["run_path"])
 
 
+def full_refresh(df: DataFrame, name: str, location: str) -> None:
+    """Replace all rows of the catalog table ``name`` with ``df``; it is created if absent.
+
+    The rows go to a fresh folder under ``location`` first, and the table then
+    points there: until the moment of the switch readers see the previous rows,
+    and a refresh that stops changes nothing.  NaN is stored as NULL, all else
+    as it is.  The new rows may have other columns than the old ones, unless
+    the catalog manages the table's files itself.
+    """
+    spark = df.sparkSession
+    folder = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    types = {f.name: f.dataType for f in df.schema.fields}
+    df.select(*[nan_as_null(F.col(f"`{c}`"), t).alias(c) for c, t in types.items()]).write.parquet(folder)
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType) for f in spark.table(name).schema.fields] == list(types.items()):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            return
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} has other columns, and replacing it would delete its files")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, folder, "parquet")
+
+
 CSV_FORMAT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 

@@ -41,6 +41,9 @@ COMMIT_DDL = (
     "counts map<string, bigint>, columns string, buckets int, closed_path string"
 )
 
+# What a load counts: all rows, and what became of them.
+LOAD_COUNTS = ["rows_read", "repeats_dropped", "quarantined", "superseded", "new_keys", "changed_keys", "unchanged_keys", "several_current"]
+
 
 def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read Parquet at ``path`` with schema ``ddl``; a missing path is no rows."""
@@ -211,6 +214,11 @@ class HistoryStore:
     def commit(self, run: str, load_date, as_of, counts: dict[str, int] | None = None) -> None:
         self.log.append(load_date, as_of, run, counts=counts, columns=self.ddl)
 
+    def load_report(self) -> DataFrame:
+        """One row per committed load: its ``load_date`` and ``LOAD_COUNTS``."""
+        log = read_or_empty(self.spark, self.log.path, COMMIT_DDL).where(F.col("load_date").isNotNull())
+        return log.select("load_date", *[F.col("counts")[c].alias(c) for c in LOAD_COUNTS])
+
     def compact(self) -> None:
         """Write the history anew as a start without later versions, so that reads need not end rows any more."""
         buckets, history = self._log()[0]["buckets"], self.read()
