@@ -123,6 +123,49 @@ def source_deletes(landing: DataFrame, history: DataFrame, table_name: str, key:
     return known.where(gone).select(F.lit(table_name).alias("table_name"), "src_id", "last_load_date", "in_history")
 
 
+def typed_history(stored: DataFrame, spec: TableSpec, date_format: str = "MM/dd/yyyy HH:mm:ss") -> DataFrame:
+    """A history from a store that keeps dates as text, flags as numbers and ids as doubles.
+
+    Missing text, dates and numbers may be '' or NaN there; all become NULL.
+    Other text stays as it is, and so do ids, versions and intervals, also
+    where the history is broken.  A date that doesn't fit the format fails.
+    """
+    held = {f.name: f.dataType for f in stored.schema.fields}
+
+    def value(name: str, wanted: str) -> Column:
+        c = nan_as_null(F.col(name), held[name])
+        if isinstance(held[name], StringType):
+            c = F.nullif(c, F.lit(""))
+        if wanted == "timestamp_ntz" and isinstance(held[name], StringType):
+            return F.to_timestamp_ntz(c, F.lit(date_format))
+        return c.cast(wanted)
+
+    return stored.select(*[value(c, spec.history_types[c]).alias(c) for c in spec.history_columns])
+
+
+def latest_current(history: DataFrame) -> DataFrame:
+    """One current row per key: the last by start, version and id."""
+    rest = [c for c in history.columns if c != "src_id"]
+    last = current_rows(history).groupBy("src_id").agg(F.max_by(F.struct(*rest), F.struct(*ORDER)).alias("_row"))
+    return last.select("src_id", *[F.col("_row")[c].alias(c) for c in rest])
+
+
+def campaign_results(leads: DataFrame, sales: DataFrame) -> DataFrame:
+    """Leads, buyers, sales and money for each lead source and campaign.
+
+    Sales are summed per lead before they meet the leads.  '' counts as NULL,
+    and NULL is a source or campaign of its own."""
+    blank = lambda name: F.nullif(F.col(name), F.lit("")).alias(name)
+    money = lambda name: F.when(~F.isnan(name), F.col(name))
+    variance = money("actual_value") - money("expected_value")
+    per_lead = latest_current(sales.select("src_id", "lead_id", "actual_value", "expected_value", "is_current", *ORDER)).groupBy("lead_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(money("actual_value")).alias("total"), F.sum(variance).alias("variance"), F.count(variance).alias("compared"))
+    kept = latest_current(leads.select("src_id", "lead_source", "campaign", "is_current", *ORDER)).select("src_id", blank("lead_source"), blank("campaign"))
+    return kept.join(per_lead, F.col("src_id") == F.col("lead_id"), "left").groupBy("lead_source", "campaign").agg(
+        F.count(F.lit(1)).alias("leads"), F.count("n").alias("buyers"), F.coalesce(F.sum("n"), F.lit(0)).alias("sales_count"),
+        F.sum("total").alias("total_actual_value"), (F.sum("variance") / F.nullif(F.sum("compared"), F.lit(0))).alias("avg_variance_value"))
+
+
 def status_flow(leads: DataFrame, share: int | None = None) -> DataFrame:
     """How often and how long leads stayed in each status, by the status that followed.
 
@@ -178,3 +221,13 @@ SELECT status_name, next_status, count(*) AS stays, avg((epoch_us(b) - epoch_us(
        median((epoch_us(b) - epoch_us(a)) / 86400e6) AS median_days
 FROM s GROUP BY ALL
 """
+
+_ONE_CURRENT = "SELECT * FROM {t} WHERE is_current QUALIFY row_number() OVER (PARTITION BY src_id ORDER BY effective_start_date DESC, version_id DESC, id DESC) = 1"
+CAMPAIGN_RESULTS_SQL = f"""
+WITH l AS ({_ONE_CURRENT.format(t="lead_history")}),
+s AS (SELECT lead_id, CASE WHEN NOT isnan(actual_value) THEN actual_value END AS a, CASE WHEN NOT isnan(expected_value) THEN expected_value END AS e
+      FROM ({_ONE_CURRENT.format(t="sale_history")}))
+SELECT nullif(lead_source, '') AS lead_source, nullif(campaign, '') AS campaign, count(DISTINCT l.src_id) AS leads, count(DISTINCT s.lead_id) AS buyers,
+       count(s.lead_id) AS sales_count, sum(a) AS total_actual_value, avg(a - e) AS avg_variance_value
+FROM l LEFT JOIN s ON s.lead_id = l.src_id GROUP BY 1, 2
+"""

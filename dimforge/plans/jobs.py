@@ -271,6 +271,17 @@ def run_scd2_replay(spark, tables_dir):
     return S.scd2_replay(cleaned, LEADS)
 
 
+def run_sales_replay(spark, tables_dir):
+    """The whole sale landing table replayed as a change log into a fresh history."""
+    return S.scd2_replay(clean_table(_t(spark, tables_dir, "sale_landing"), SALES), SALES)
+
+
+def run_sales_classify_changes(spark, tables_dir, load_date=None):
+    """Each key of the earliest sale batch labelled new, changed or unchanged."""
+    latest, _ = _cleaned_latest(spark, tables_dir, SALES, load_date)
+    return classify_changes(latest, current_rows(_t(spark, tables_dir, "sale_history")), SALES)
+
+
 def run_key_history(spark, tables_dir, key=None):
     """Every stored version of one lead (default: the smallest key with a
     third version)."""
@@ -322,6 +333,11 @@ def run_source_deletes(spark, tables_dir):
     return parts[0].unionByName(parts[1])
 
 
+def run_campaign_results(spark, tables_dir):
+    """What each lead source and campaign brought."""
+    return H.campaign_results(_t(spark, tables_dir, "lead_history"), _t(spark, tables_dir, "sale_history"))
+
+
 def run_status_flow(spark, tables_dir):
     """Stays of leads in each status and the status that follows."""
     return H.status_flow(_t(spark, tables_dir, "lead_history"))
@@ -339,6 +355,12 @@ def run_lead_sale_summary(spark, tables_dir):
     return R.lead_sale_summary(_t(spark, tables_dir, "lead_history"), _t(spark, tables_dir, "sale_history"))
 
 
+def run_summary_history(spark, tables_dir, t=DEFAULT_AS_OF_INSTANT):
+    """The lead-to-sale summary as it was at one instant."""
+    valid = [S.rows_valid_at(_t(spark, tables_dir, name), t).withColumn("is_current", F.lit(True)) for name in ("lead_history", "sale_history")]
+    return R.lead_sale_summary(*valid)
+
+
 def run_sales_metrics(spark, tables_dir):
     """Per lead, count and averages of its current sales."""
     return R.sales_metrics(_t(spark, tables_dir, "sale_history"))

@@ -137,6 +137,31 @@ def backfill(
     return history
 
 
+def correct_load(
+    spark: SparkSession,
+    landing: DataFrame,
+    store: HistoryStore,
+    spec: TableSpec,
+    load_date,
+    corrector: Corrector | None = None,
+    cache: CorrectionCache | None = None,
+) -> DataFrame:
+    """Put right a past load whose extract was wrong; returns the new history.
+
+    ``landing`` holds the right extract of ``load_date`` and those of the dates
+    loaded after it.  Starting from the history before that date, all of them
+    are loaded again in a store of their own, and the result then takes the
+    place of the stored history in one commit.  A correction that stops leaves
+    the stored history as it was, and repeating it gives the same rows.
+    """
+    dates = list(dict.fromkeys(r["load_date"] for r in store.commits()))
+    again = HistoryStore(spark, f"{store.root}/corrections/{store.new_run(load_date)}", store.ddl, store.read(before=load_date))
+    for d in dates[dates.index(load_date):]:
+        daily_load(spark, landing, again, spec, d, corrector=corrector, cache=cache)
+    store.replace(again.read())
+    return store.read()
+
+
 def initial_load(
     spark: SparkSession,
     landing: DataFrame,

@@ -128,9 +128,13 @@ class HistoryStore:
         """Rows with the store's columns; missing ones are NULL."""
         return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in self.columns.items()])
 
-    def _log(self) -> tuple[Row, list[Row]]:
-        """The commit that the history starts from and the loads since; a new store first puts the base's current rows into buckets."""
+    def _log(self, before=None) -> tuple[Row, list[Row]]:
+        """The commit that the history starts from and the loads since, of those before the first load of the date ``before``.
+
+        A new store first puts the base's current rows into buckets."""
         rows = self.log.rows()
+        stop = min((r["seq"] for r in rows if before is not None and r["load_date"] == before), default=len(rows) + 1)
+        rows = rows[:stop - 1]
         starts = [r for r in rows if r["buckets"]]
         if starts:
             return starts[-1], [r for r in rows if r["seq"] > starts[-1]["seq"]]
@@ -146,9 +150,9 @@ class HistoryStore:
     def _base(self) -> DataFrame:
         return self._fitted(self.base) if self.base is not None else self.spark.createDataFrame([], self.ddl)
 
-    def _parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _parts(self, before=None) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Rows closed before the start, rows current at the start, and versions added since (with their ``_load``)."""
-        start, later = self._log()
+        start, later = self._log(before)
         closed = self.spark.read.schema(self.ddl).parquet(start["closed_path"]) if start["closed_path"] else self._base().where(~F.coalesce("is_current", F.lit(False)))
         current = self.spark.table(self._table(start["run_path"], self.ddl, start["buckets"]))
         loads = {r["run_path"]: r["seq"] for r in later}
@@ -168,11 +172,11 @@ class HistoryStore:
         # The versions since the start are few: each bucket's are looked up while the bucket is read.
         return [ended(current.join(first.hint("shuffle_hash"), "src_id", "left")), ended(added.withColumn("_next", later))]
 
-    def read(self) -> DataFrame:
-        """The history as of the latest completed load."""
+    def read(self, before=None) -> DataFrame:
+        """The history as of the latest completed load, or as it was before the date ``before`` was first loaded."""
         if not self.log.rows():
             return self._base()
-        closed, current, added = self._parts()
+        closed, current, added = self._parts(before)
         return reduce(DataFrame.unionByName, [closed.select(*self.columns), *self._ended(current, added)])
 
     def current(self) -> list[DataFrame]:
@@ -221,7 +225,11 @@ class HistoryStore:
 
     def compact(self) -> None:
         """Write the history anew as a start without later versions, so that reads need not end rows any more."""
-        buckets, history = self._log()[0]["buckets"], self.read()
+        self.replace(self.read())
+
+    def replace(self, history: DataFrame) -> None:
+        """Make ``history`` what the store holds from now on, with the completed loads still counting as loaded."""
+        buckets = self._log()[0]["buckets"]
         closed = f"{self.root}/closed-{uuid.uuid4().hex[:12]}"
         history.where(~F.col("is_current")).write.parquet(closed)
         self._start_from(history.where(F.col("is_current")), closed, buckets)

@@ -67,7 +67,8 @@ def test_the_version_valid_at_an_instant_among_very_many(spark):
 
 @pytest.mark.parametrize("job, sql", [
     (jobs.run_repair_histories, H.REPAIRED_HISTORIES_SQL), (jobs.run_sales_lead_at_reservation, H.SALES_LEAD_AT_RESERVATION_SQL),
-    (jobs.run_source_deletes, H.SOURCE_DELETES_SQL), (jobs.run_status_flow, H.STATUS_FLOW_SQL)])
+    (jobs.run_source_deletes, H.SOURCE_DELETES_SQL), (jobs.run_status_flow, H.STATUS_FLOW_SQL),
+    (jobs.run_campaign_results, H.CAMPAIGN_RESULTS_SQL)])
 def test_jobs_match_their_statement(spark, job, sql):
     expected = duckdb_result(data_dir("sf0.001"), sql)
     assert len(expected)
