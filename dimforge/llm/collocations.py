@@ -7,10 +7,10 @@ ones where a first word has too many leaves, so that each group of prefixes
 fits in one task's memory; the group's subtree then gives the count of every
 phrase in it as the sum of the leaves below.
 
-A first pass counts words and word pairs in a table of fixed size. Positions
-share its cells, so it never reads too low: what stays under the least count
-there can't be part of a frequent phrase, and suffixes stop before it. In a
-corpus that fills the table fewer suffixes are cut short; the result is the same.
+A first pass counts runs of up to four words in a table of fixed size. Runs
+share its cells, so it never reads too low: a run that stays under the least
+count there is no frequent phrase, and the suffix stops before it. In a corpus
+that fills the table fewer suffixes are cut short; the result is the same.
 """
 
 from __future__ import annotations
@@ -65,9 +65,11 @@ class Words:
         own, spans = text_bytes(self.langs.dictionary)
         self.keys = run_hashes(self.data, self.starts, self.ends) ^ run_hashes(own, spans[:-1], spans[1:])[self.lang]
 
-    def pairs(self) -> np.ndarray:
-        """A key of each word with the next one."""
-        return mix(self.keys[:-1] * np.uint64(3) + mix(self.keys[1:]))
+    def longer(self, at: np.ndarray, runs: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of ``depth`` words go on in their piece, and the keys of the runs with one word more."""
+        more = self.joined[at + depth - 1]
+        at = at[more]
+        return at, mix(runs[more] * np.uint64(5) + self.keys[at + depth])
 
 
 def _cell(keys: np.ndarray) -> np.ndarray:
@@ -75,14 +77,17 @@ def _cell(keys: np.ndarray) -> np.ndarray:
 
 
 def screening_table(texts: DataFrame, most: int) -> np.ndarray:
-    """Upper bounds of how often words and pairs occur, in ``CELLS`` cells that count up to ``most``."""
+    """Upper bounds of how often runs of words occur, in ``CELLS`` cells that count up to ``most``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.uint8)
         for rows in slices(batches, "text", SLICE_BYTES):
             words = Words(rows)
-            cells, n = np.unique(_cell(np.concatenate([words.keys, words.pairs()[words.joined[:-1]]])), return_counts=True)
-            total[cells] = np.minimum(total[cells] + n, most)
+            at, runs = np.arange(len(words.keys)), words.keys
+            for depth in range(1, DEPTH + 1):
+                cells, n = np.unique(_cell(runs), return_counts=True)
+                total[cells] = np.minimum(total[cells] + n, most)
+                at, runs = words.longer(at, runs, depth)
         for i, piece in enumerate(np.split(total, PIECES)):
             if piece.any():
                 yield pa.record_batch({"piece": pa.array([i], pa.int32()), "cells": pa.array([pa.compress(piece.tobytes(), "zstd", asbytes=True)], pa.binary())})
@@ -118,17 +123,14 @@ def leaves(texts: DataFrame, least: int) -> DataFrame:
             names = words.langs.dictionary
             n = np.bincount(words.lang, minlength=len(names))
             yield pa.record_batch({"lang": names, "phrase": pa.array([""] * len(names)), "total": n})
-            frequent = table.value[_cell(words.keys)] >= enough
-            goes_on = words.joined.copy()
-            goes_on[:-1] &= (table.value[_cell(words.pairs())] >= enough) & frequent[1:]
-            # Suffixes as hashes that take in one word after the other.
-            inside, suffix, length = frequent.copy(), words.keys.copy(), frequent.astype(np.int64)
-            for depth in range(1, DEPTH):
-                inside &= np.append(goes_on[depth - 1:], np.zeros(min(depth - 1, len(inside)), bool))
-                at = np.flatnonzero(inside)
-                suffix[at] = mix(suffix[at] * np.uint64(5) + words.keys[at + depth])
-                length[at] += 1
-            at = np.flatnonzero(frequent)
+            length, suffix = np.zeros(len(words.keys), np.int64), words.keys.copy()
+            at, runs = np.arange(len(words.keys)), words.keys
+            for depth in range(1, DEPTH + 1):
+                frequent = table.value[_cell(runs)] >= enough
+                at, runs = at[frequent], runs[frequent]
+                length[at], suffix[at] = depth, runs
+                at, runs = words.longer(at, runs, depth)
+            at = np.flatnonzero(length)
             _, first, total = np.unique(suffix[at], return_index=True, return_counts=True)
             yield from _phrases(words, at[first], length[at[first]], total)
 
@@ -157,14 +159,14 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     found = stored(leaves(texts, least), "suffix_leaves")
     first = _first_words(F.col("phrase"), 1)
     # At most one row for each GROUP_LEAVES leaves, so these sizes can go to every task.
-    large = found.groupBy("lang", first.alias("first")).count().where(F.col("count") > GROUP_LEAVES).select("lang", "first", F.lit(True).alias("large"))
+    sizes = found.groupBy("lang", first.alias("first")).count().where(F.col("count") > GROUP_LEAVES).select("lang", "first", F.lit(True).alias("large"))
     groups = found.count() // GROUP_LEAVES + 1
     prefix = F.when(F.col("large"), _first_words(F.col("phrase"), DEPTH - 1)).otherwise(F.col("first"))
-    placed = found.withColumn("first", first).join(F.broadcast(large), ["lang", "first"], "left").select(
-        "lang", "phrase", "total", F.pmod(F.xxhash64("lang", prefix), F.lit(groups)).alias("subtree"))
+    placed = found.withColumn("first", first).join(F.broadcast(sizes), ["lang", "first"], "left").select(
+        "lang", "phrase", "total", F.coalesce("large", F.lit(False)).alias("large"), F.pmod(F.xxhash64("lang", prefix), F.lit(groups)).alias("subtree"))
 
     def count(rows: pa.Table) -> pa.Table:
-        """The subtree's nodes with the sums of their leaves."""
+        """The subtree's nodes with the sums of their leaves, but for those that lie in it whole and are too rare."""
         rows = rows.combine_chunks()
         words = pc.split_pattern(rows["phrase"], " ").combine_chunks()
         offsets = words.offsets.to_numpy().astype(np.int64)
@@ -173,7 +175,7 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
         code[:, 0] = rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
         code[np.repeat(np.arange(len(length)), length), np.arange(offsets[-1] - offsets[0]) - np.repeat(offsets[:-1] - offsets[0], length) + 1] = flat.indices.to_numpy()
         order = np.lexsort(code.T[::-1])
-        code, length, total = code[order], length[order], rows["total"].to_numpy()[order]
+        code, length, total, large = code[order], length[order], rows["total"].to_numpy()[order], rows["large"].to_numpy()[order]
         changes = np.ones(len(order), bool)
         changes[1:] = code[1:, 0] != code[:-1, 0]
         out = []
@@ -181,7 +183,8 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
             changes[1:] |= code[1:, depth] != code[:-1, depth]
             nodes = np.flatnonzero(changes)
             sums = np.add.reduceat(total, nodes)
-            nodes, sums = nodes[length[nodes] >= depth], sums[length[nodes] >= depth]
+            wanted = (length[nodes] >= depth) & ((sums >= least) | (depth < DEPTH - 1) & large[nodes])
+            nodes, sums = nodes[wanted], sums[wanted]
             at = pa.array(order[nodes])
             parts = [flat.dictionary.take(pa.array(code[nodes, i])) for i in range(1, depth + 1)]
             out.append(pa.table({"lang": rows["lang"].take(at), "phrase": pc.binary_join_element_wise(*parts, " "), "total": sums}))
