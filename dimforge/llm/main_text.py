@@ -41,8 +41,8 @@ FRAME = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+|\bcomments?[-_](?:open|
 BELOW = re.compile(r"(?:^|[\s_-])(?:comments?|comment-?list|disqus|replies|respond|related|recommended)(?:$|[\s_-])", re.I)
 # Elements that are part of a text as a whole.
 WHOLE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure details".split())
-# Characters from which an element that holds most of a page is an article rather than a notice.
-LEAST_ARTICLE = 250
+# And what is a notice or an advert even where it holds most of a page's text.
+NOTICE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay)(?:$|[\s_-])", re.I)
 
 
 class Element:
@@ -110,7 +110,7 @@ def measure(root: Element, all_chars: int, all_link_chars: int) -> None:
         waiting.extend((x, in_link) for x in element.parts if isinstance(x, Element) and not x.left_out)
     for element, in_link in reversed(order):
         below = [x for x in element.parts if isinstance(x, Element) and not x.left_out]
-        own = sum(len(x) - x.count(" ") for x in element.parts if isinstance(x, str))
+        own = sum(len(word) for x in element.parts if isinstance(x, str) for word in x.split())
         element.chars = own + sum(x.chars for x in below)
         element.link_chars = element.chars if in_link else sum(x.link_chars for x in below)
         element.tags = sum(x.tags + 1 for x in below)
@@ -137,7 +137,7 @@ def leave_out_named(root: Element) -> None:
         if element.tag == "main" or article or any(id(x) in holding for x in element.parts):
             holding.add(id(element))
         elif element.named:
-            element.left_out = below or not most or size < LEAST_ARTICLE
+            element.left_out = below or not most or bool(NOTICE.search(element.named))
 
 
 def density(element: Element, all_chars: int, all_link_chars: int) -> float:

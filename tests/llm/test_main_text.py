@@ -30,3 +30,13 @@ def test_a_name_does_not_leave_out_most_of_a_page():
 ])
 def test_nothing_of_an_article_is_dropped(page, text):
     assert main_text(page) == text
+
+
+def test_a_short_article_in_a_widget_is_kept():
+    assert main_text('<div class="content widget"><p>Open from nine.</p></div>') == "Open from nine."
+
+
+def test_line_breaks_between_elements_change_nothing():
+    links = "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(8))
+    parts = ["<body>", f"<div><ul>{links}</ul></div>", '<div class="text">', f"<p>{LONG}</p>", "<p>End.</p>", "</div>", "</body>"]
+    assert main_text("".join(parts)) == main_text("\n\t".join(parts)) == f"{LONG.strip()}\n\nEnd."
