@@ -26,6 +26,8 @@ from dimforge.llm.blocks import answers_in_order, blocks, bucket_count, bucket_e
 from dimforge.llm.tokens import run_hashes, text_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Takes a text as a single word, however long.
+ONE_WORD = r"(?s).+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -101,7 +103,7 @@ def split_words(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return starts[np.flatnonzero(run[:n])]
 
 
-def _distinct(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def distinct_words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of a block: sorted hashes of its distinct words, their bytes end to end and lengths, each word's place among them, words per text."""
     data, at = text_bytes(rows["text"])
     starts = split_words(data, at[:-1][np.diff(at) > 0])
@@ -128,7 +130,7 @@ def encode(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in blocks(batches, "text"):
-            keys, letters, lengths, _, _ = _distinct(rows)
+            keys, letters, lengths, _, _ = distinct_words(rows)
             edges, at = bucket_edges(keys, buckets), np.append(0, np.cumsum(lengths))
             full = np.flatnonzero(np.diff(edges))
             parts = [slice(edges[b], edges[b + 1]) for b in full]
@@ -137,7 +139,7 @@ def encode(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 "letters": pa.array([pack(letters[at[p.start]:at[p.stop]]) for p in parts], pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        model = tiktoken.Encoding("ranks", pat_str=ONE_WORD, mergeable_ranks=ranks.value, special_tokens={})
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             for row in batch.to_pylist():
@@ -155,7 +157,7 @@ def encode(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in blocks(batches, "text"):
-            _, _, _, codes, counts = _distinct(rows)
+            _, _, _, codes, counts = distinct_words(rows)
             owners = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column(rows.schema.get_field_index("id")))
             yield pa.record_batch({"block": [block], "codes": [pack(codes.astype(np.uint32))], "counts": [pack(counts)], "owners": owners})
 

@@ -10,10 +10,12 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.byte_pairs import SPLIT_PATTERN, read_ranks
+from dimforge.llm.byte_pairs import ONE_WORD, distinct_words, read_ranks
 from dimforge.llm.storage import stored
+from dimforge.llm.tokens import slices
 
 STEP = 1024
+SLICE_BYTES = 8 << 20
 
 
 def token_lengths(df: DataFrame, text_column: str = "text", ranks: dict[bytes, int] | None = None) -> DataFrame:
@@ -21,9 +23,13 @@ def token_lengths(df: DataFrame, text_column: str = "text", ranks: dict[bytes, i
     ranks = df.sparkSession.sparkContext.broadcast(ranks or read_ranks())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        for batch in batches:
-            yield pa.record_batch({"n_tokens": np.array([len(model.encode_ordinary(x.as_py() or "")) for x in batch["text"]], np.int64)})
+        model = tiktoken.Encoding("ranks", pat_str=ONE_WORD, mergeable_ranks=ranks.value, special_tokens={})
+        for rows in slices(batches, "text", SLICE_BYTES):
+            _, letters, lengths, codes, words = distinct_words(rows)
+            text, ends = letters.tobytes(), np.cumsum(lengths).tolist()
+            sizes = np.array([len(model.encode_ordinary(text[a:b].decode())) for a, b in zip([0, *ends], ends)], np.int64)
+            upto = np.append(0, np.cumsum(sizes[codes]))
+            yield pa.record_batch({"n_tokens": np.diff(upto[np.append(0, np.cumsum(words))])})
 
     return df.select(F.col(text_column).cast("string").alias("text")).mapInArrow(count, "n_tokens long")
 
