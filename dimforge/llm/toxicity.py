@@ -37,8 +37,12 @@ LOOK_ALIKES = dict(zip("авекмнорстухіјѕԁһԛԝαβεηικνορ
 
 @cache
 def _folded() -> np.ndarray:
-    """For every code point the ASCII code that it folds to."""
-    out = np.full(0x110000, 32, np.uint8)
+    """For every code point the one that it folds to: a letter from a to z if it looks like one, another letter in lower case, or a space."""
+    out = np.full(0x110000, 32, np.uint32)
+    for c in range(0x110000):
+        # The marks of scripts that write vowels with them belong to their words.
+        if unicodedata.category(chr(c))[0] in "LM" and not 0x300 <= c < 0x370:
+            out[c] = ord(chr(c).lower()[0])
     for c in (*range(0x250), *range(0x370, 0x530), *range(0x1E00, 0x1F00), *range(0xFF01, 0xFF5F), 0x20AC):
         letter = unicodedata.normalize("NFKD", chr(c).lower())[:1]
         letter = LOOK_ALIKES.get(letter, letter)
@@ -48,9 +52,9 @@ def _folded() -> np.ndarray:
 
 
 def fold(text: str | None) -> str:
-    """The text in letters a to z and spaces, one for each character, with a space at either end."""
+    """The text in plain letters and spaces, one for each character, with a space at either end."""
     points = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
-    return f" {_folded()[points].tobytes().decode('ascii')} "
+    return f" {_folded()[points].tobytes().decode('utf-32-le')} "
 
 
 def patterns(text: str) -> set[str]:
