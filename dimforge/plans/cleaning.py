@@ -4,7 +4,9 @@ Order: drop exact repeats on the raw values, undo workbook export damage,
 repair text, normalise text, then parse dates, flags and numbers.  Each text
 step is its own projection over all text columns: the repair steps use their
 input several times, and separate projections keep Catalyst from inlining
-one step's expression into every use by the next.
+one step's expression into every use by the next.  A value goes only through
+the steps that may change it: most text needs no repair, and much of it only
+new case, which two pattern tests tell.
 """
 
 from __future__ import annotations
@@ -17,13 +19,12 @@ from dimforge.functions import text as T
 from dimforge.operators.dedup import drop_exact_duplicates
 from dimforge.tables import TableSpec
 
-TEXT_STEPS = [
+REPAIR_STEPS = [
     T.unescape_workbook,
     T.strip_escaped_controls,
     T.decode_percent,
     T.repair_mojibake,
     T.strip_controls,
-    T.normalize_text,
 ]
 
 
@@ -39,9 +40,16 @@ def map_columns(df: DataFrame, columns: list[str], fn) -> DataFrame:
 
 
 def clean_text_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    for step in TEXT_STEPS:
-        df = map_columns(df, columns, step)
-    return df
+    present = [c for c in columns if c in df.columns]
+    tidy, damaged = ({c: f"_{kind}_{c}" for c in present} for kind in ("tidy", "damaged"))
+    df = df.withColumns({tidy[c]: T.tidy_text(c) for c in present})
+    # Every step gives NULL for NULL at once, so finished values are set to NULL for the steps they skip.
+    df = df.withColumns({c: F.when(F.col(tidy[c]).isNull(), F.col(c)) for c in present})
+    df = df.withColumns({damaged[c]: F.when(T.maybe_damaged(c), F.col(c)) for c in present})
+    for step in REPAIR_STEPS:
+        df = map_columns(df, list(damaged.values()), step)
+    df = df.withColumns({c: T.normalize_text(F.coalesce(damaged[c], c)) for c in present})
+    return df.withColumns({c: F.coalesce(tidy[c], c) for c in present}).drop(*tidy.values(), *damaged.values())
 
 
 def type_columns(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import parse as P
 from dimforge.functions import text as T
+from dimforge.plans import cleaning
+from dimforge.plans.cleaning import clean_text_columns
 
 
 def run(spark, fn, values, dtype="string"):
@@ -91,3 +93,17 @@ def test_parse_booleans_numeric(spark):
 def test_integral_to_long(spark):
     got = run(spark, P.integral_to_long, [3.0, 3.5, float("nan"), float("inf"), 1e20, None], "double")
     assert got == [3, None, None, None, None, None]
+
+
+def test_cleaning_sends_each_text_through_needed_steps_only(spark, monkeypatch):
+    values = ["NILE view 5", "برج النيل", "the palm-hills_apt", "8pm", "", None, "Ø¨Ø±Ø¬", "a&#x81;b", " x  res", "new_x000D_cairo", "100%"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in clean_text_columns(df, ["v"]).collect()]
+    assert got == run(spark, T.clean_text, values)
+
+    def fail(c):
+        return F.when(c.isNotNull(), F.raise_error(F.lit("a repair step saw sound text")).cast("string"))
+
+    monkeypatch.setattr(cleaning, "REPAIR_STEPS", [fail])
+    sound = df.where("v in ('NILE view 5', 'برج النيل', 'the palm-hills_apt', '8pm')")
+    assert [r[0] for r in clean_text_columns(sound, ["v"]).collect()] == ["Nile View 5", "برج النيل", "Palm Hills Apartments", "8Pm"]
