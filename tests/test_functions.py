@@ -107,3 +107,13 @@ def test_cleaning_sends_each_text_through_needed_steps_only(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "REPAIR_STEPS", [fail])
     sound = df.where("v in ('NILE view 5', 'برج النيل', 'the palm-hills_apt', '8pm')")
     assert [r[0] for r in clean_text_columns(sound, ["v"]).collect()] == ["Nile View 5", "برج النيل", "Palm Hills Apartments", "8Pm"]
+
+
+def test_dates_are_only_parsed_by_layouts_that_may_fit(spark, monkeypatch):
+    parse = P._ntz_from_pattern
+
+    def traced(s, pattern):
+        return F.when(F.lit(pattern.startswith("d M yyyy")) & s.startswith("05 15"), F.raise_error(F.lit("no such month")).cast("timestamp_ntz")).otherwise(parse(s, pattern))
+
+    monkeypatch.setattr(P, "_ntz_from_pattern", traced)
+    assert run(spark, P.parse_dates, ["05/15/2025", "15/05/2025"]) == [dt.datetime(2025, 5, 15)] * 2
