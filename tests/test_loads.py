@@ -131,3 +131,15 @@ def test_one_failed_load_leaves_the_other_written(spark, tables, monkeypatch):
 def test_whole_numbers_up_to_the_bigint_limit_are_kept(spark):
     df = spark.createDataFrame([(9.21e18,), (2.0**63,), (-(2.0**63),), (1.5,), (float("nan"),), (None,)], "x double")
     assert [r[0] for r in df.select(integral_to_long("x")).collect()] == [9210000000000000000, None, -(2**63), None, None, None]
+
+
+def test_a_correction_cleans_only_extracts_that_changed(spark, tables, monkeypatch):
+    landing, store = read_table(spark, tables, "sale_landing"), jobs.history_store(spark, tables, SALES)
+    right = L.backfill(spark, landing, store, SALES).drop("id")
+    expected, second = rows(right), L.load_dates(landing)[1]
+    cleaned, clean = [], L.clean_table
+    monkeypatch.setattr(L, "clean_table", lambda batch, spec: cleaned.append(spec.name) or clean(batch, spec))
+    assert rows(L.correct_load(spark, landing, store, SALES, second).drop("id")) == expected
+    assert len(cleaned) == 1
+    # The history was replaced, so that the stored rows of later loads may be wrong ones.
+    assert store.latest_rows(L.load_dates(landing)[2]) is None
