@@ -6,7 +6,7 @@ step is its own projection over all text columns: the repair steps use their
 input several times, and separate projections keep Catalyst from inlining
 one step's expression into every use by the next.  A value goes only through
 the steps that may change it: most text needs no repair, and much of it only
-new case, which two pattern tests tell.
+single spaces and new case, which two pattern tests tell.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def map_columns(df: DataFrame, columns: list[str], fn) -> DataFrame:
 def clean_text_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     present = [c for c in columns if c in df.columns]
     tidy, damaged = ({c: f"_{kind}_{c}" for c in present} for kind in ("tidy", "damaged"))
-    df = df.withColumns({tidy[c]: T.tidy_text(c) for c in present})
+    df = df.withColumns({tidy[c]: T.single_spaced(c) for c in present})
+    df = df.withColumns({tidy[c]: T.tidy_text(tidy[c]) for c in present})
     # Every step gives NULL for NULL at once, so finished values are set to NULL for the steps they skip.
     df = df.withColumns({c: F.when(F.col(tidy[c]).isNull(), F.col(c)) for c in present})
     df = df.withColumns({damaged[c]: F.when(T.maybe_damaged(c), F.col(c)) for c in present})

@@ -1,6 +1,7 @@
 """Column cleansers on small hand-made values, including odd ones."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,21 @@ def test_cleaning_sends_each_text_through_needed_steps_only(spark, monkeypatch):
     assert [r[0] for r in clean_text_columns(sound, ["v"]).collect()] == ["Nile View 5", "برج النيل", "Palm Hills Apartments", "8Pm"]
 
 
+def test_quick_cleaning_equals_the_full_cleanser(spark):
+    # Made-up text from pieces that the steps treat specially.
+    pieces = ["the", "THE ", "res", "apt", "x", "Palm", "5", "th", "12", "X00", "x00", "_x000D_", "-", "_", "/", "&", " ", "  ", "\t", "\r\n", "\xa0", "برج", "ن", ".", "'", ":", "(", "$", "#", "+", "é", "\u2028", "\x85", "\\x1f", "&#x1f;", "%D8%B1"]
+    chosen = random.Random(4)
+    values = ["X0012", "tower X001f", "-the x", *("".join(chosen.choices(pieces, k=chosen.randrange(1, 7))) for _ in range(4000))]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in clean_text_columns(df, ["v"]).collect()] == run(spark, T.clean_text, values)
+
+
+def test_separators_and_inner_word_starts_need_no_repair(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "REPAIR_STEPS", [lambda c: F.when(c.isNotNull(), F.raise_error(F.lit("a repair step saw sound text")).cast("string"))])
+    df = spark.createDataFrame([("follow\tup",), ("no\xa0answer ",), ("AROUND 6 O'CLOCK",), ("sat & sun, 5:30pm",)], "v string")
+    assert [r[0] for r in clean_text_columns(df, ["v"]).collect()] == ["Follow Up", "No Answer", "Around 6 O'Clock", "Sat And Sun, 5:30Pm"]
+
+
 def test_dates_are_only_parsed_by_layouts_that_may_fit(spark, monkeypatch):
     parse = P._ntz_from_pattern
 
