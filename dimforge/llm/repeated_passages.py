@@ -34,6 +34,7 @@ from dimforge.llm.storage import stored
 WORDS, LONG, WINDOW, GAP_COST, MARGIN, BREAK = 4, 16, 12, 0.02, 40, 5
 SLICE_BYTES, BUCKET_BYTES, SPANS_AT_ONCE = 4 << 20, 8 << 20, 2000
 OCCURRENCE = ["block", "doc", "source_block", "source_doc"]
+ANSWER = ["repeated", "docs", "ats", "source_blocks", "source_docs", "source_ats"]
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
@@ -72,33 +73,37 @@ def packed_seeds(rows: pa.RecordBatch, block: int, buckets: int) -> Iterator[dic
     """The seeds of a slice of texts, one message for each size of run and range of hashes.
 
     ``seeds`` are the different ones in order, as steps from one to the next,
-    ``docs`` and ``ats`` where each occurs first, and ``repeats`` how often it
-    occurs again, at ``repeat_docs`` and ``repeat_ats``.
+    ``docs`` and ``ats`` where each occurs first, and ``repeated`` which of them
+    occur again: ``repeats`` times, at ``repeat_docs`` and ``repeat_ats``. Hashes
+    keep as many bits as the number of ranges asks for: about one seed in
+    16,000 then meets a different one with an equal hash.
     """
+    dropped = np.uint64(max(30 - buckets.bit_length(), 0))
     words, first = word_hashes(rows["text"])
     for size in (WORDS, LONG):
         shingles, at = shingle_hashes(words, first, size)
         chosen = short_seeds(shingles) if size == WORDS else seeds(shingles, at, WINDOW)
         chosen = chosen[np.argsort(shingles[chosen], kind="stable")]
-        values, doc = shingles[chosen] >> np.uint64(8), np.searchsorted(at, chosen, "right") - 1
+        values, doc = shingles[chosen] >> dropped, np.searchsorted(at, chosen, "right") - 1
         doc, place = doc.astype(np.uint32), (chosen - at[doc]).astype(np.uint32)
         again = np.append(False, values[1:] == values[:-1])[:len(values)]
         lead = np.flatnonzero(~again)
         repeats = (np.diff(np.append(lead, len(values))) - 1).astype(np.uint32)
-        edges = bucket_edges(values[lead] << np.uint64(8), buckets)
+        edges = bucket_edges(values[lead] << dropped, buckets)
         ends = np.append(lead, len(values))
         for bucket in np.flatnonzero(np.diff(edges)).tolist():
             part, whole = slice(edges[bucket], edges[bucket + 1]), slice(ends[edges[bucket]], ends[edges[bucket + 1]])
-            more = again[whole]
+            more, times = again[whole], repeats[part]
             yield {"block": block, "size": size, "bucket": bucket, "seeds": pack(np.diff(values[lead[part]], prepend=np.uint64(0))), "docs": pack(doc[lead[part]]), "ats": pack(place[lead[part]]),
-                   "repeats": pack(repeats[part]), "repeat_docs": pack(doc[whole][more]), "repeat_ats": pack(place[whole][more])}
+                   "repeated": pack(times > 0), "repeats": pack(times[times > 0]), "repeat_docs": pack(doc[whole][more]), "repeat_ats": pack(place[whole][more])}
 
 
 def first_occurrences(rows: pa.Table) -> pa.Table:
-    """For every slice's seeds in one range of hashes: which ones an earlier slice holds (``known``), and where they occur first."""
+    """Where every slice's seeds in one range of hashes occur first: those that an earlier slice holds or that the slice repeats."""
     rows = rows.sort_by("block")
     values = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in rows["seeds"].to_pylist()]
     docs, ats = (np.concatenate([unpack(x, np.uint32) for x in rows[c].to_pylist()]) for c in ("docs", "ats"))
+    repeated = np.concatenate([unpack(x, np.bool_) for x in rows["repeated"].to_pylist()])
     sizes = [len(v) for v in values]
     block = np.repeat(rows["block"].to_numpy(), sizes)
     values = np.concatenate(values)
@@ -107,29 +112,30 @@ def first_occurrences(rows: pa.Table) -> pa.Table:
     lead = np.append(True, values[1:] != values[:-1])
     source = np.empty(len(order), np.int64)
     source[order] = order[np.maximum.accumulate(np.where(lead, np.arange(len(order)), 0))]
-    known = source != np.arange(len(source))
+    wanted = repeated | (source != np.arange(len(source)))
     out = []
     for start, end in zip(np.cumsum([0, *sizes[:-1]]), np.cumsum(sizes)):
-        found = known[start:end]
-        at = source[start:end][found]
-        out.append([pack(found.view(np.uint8)), pack(block[at]), pack(docs[at]), pack(ats[at])])
-    return pa.table([*(rows[c] for c in ("block", "size", "bucket")), *(pa.array(c, pa.binary()) for c in zip(*out))],
-                    names=["block", "size", "bucket", "known", "source_blocks", "source_docs", "source_ats"])
+        own = start + np.flatnonzero(wanted[start:end])
+        at = source[own]
+        out.append([pack(x) for x in (repeated[own], docs[own], ats[own], block[at], docs[at], ats[at])])
+    return pa.table([*(rows[c] for c in ("block", "size", "bucket")), *(pa.array(c, pa.binary()) for c in zip(*out))], names=["block", "size", "bucket", *ANSWER])
 
 
 def matches_of(row: dict[str, object]) -> pa.RecordBatch:
-    """A message of ``packed_seeds`` and its answer as rows: each occurrence in another document than the seed's first."""
-    docs, ats, again_docs, again_ats = (unpack(row[c], np.uint32) for c in ("docs", "ats", "repeat_docs", "repeat_ats"))
-    known, repeats = unpack(row["known"], np.uint8).astype(bool), unpack(row["repeats"], np.uint32)
-    seed = np.append(np.flatnonzero(known), np.repeat(np.arange(len(docs)), repeats))
-    doc, at = np.append(docs[known], again_docs), np.append(ats[known], again_ats)
-    source_block, source_doc, source_at = np.full(len(docs), row["block"], np.int64), docs.copy(), ats.copy()
-    for values, name in ((source_block, "source_blocks"), (source_doc, "source_docs"), (source_at, "source_ats")):
-        values[known] = unpack(row[name], values.dtype)
-    other = (source_block[seed] != row["block"]) | (source_doc[seed] != doc)
-    seed, doc, at = seed[other], doc[other], at[other]
-    return pa.record_batch({"block": np.full(len(doc), row["block"], np.int64), "doc": doc.astype(np.int32), "source_block": source_block[seed], "source_doc": source_doc[seed].astype(np.int32),
-                            "at": at.astype(np.int32), "source_at": source_at[seed].astype(np.int32), "more": np.full(len(doc), row["size"] - WORDS, np.int32)})
+    """An answer and the repeats it is about as rows: each occurrence in another document than the seed's first.
+
+    ``match`` holds the position there, the one in the source and whether the run is a long one, in 32, 31 and 1 bits.
+    """
+    docs, ats, source_docs, source_ats, repeats, again_docs, again_ats = (
+        unpack(row[c], np.uint32) for c in ("docs", "ats", "source_docs", "source_ats", "repeats", "repeat_docs", "repeat_ats"))
+    source_blocks = unpack(row["source_blocks"], np.int64)
+    seed = np.append(np.arange(len(docs)), np.repeat(np.flatnonzero(unpack(row["repeated"], np.bool_)), repeats))
+    doc, at = np.append(docs, again_docs), np.append(ats, again_ats)
+    other = (source_blocks[seed] != row["block"]) | (source_docs[seed] != doc)
+    seed, doc, at = seed[other], doc[other], at[other].astype(np.int64)
+    match = at << 32 | source_ats[seed].astype(np.int64) << 1 | int(row["size"] == LONG)
+    return pa.record_batch({"block": np.full(len(doc), row["block"], np.int64), "doc": doc.astype(np.int32), "source_block": source_blocks[seed],
+                            "source_doc": source_docs[seed].astype(np.int32), "match": match})
 
 
 def chains(x: list[int], y: list[int], gap_cost: float = GAP_COST) -> list[list[int]]:
@@ -287,11 +293,10 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
 
     def find_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matches = batch["matches"].flatten()
+            matches = batch["matches"].flatten().to_numpy()
             row = np.repeat(np.arange(batch.num_rows), batch["matches"].value_lengths().to_numpy())
-            x, y, more = (matches.field(c).to_numpy() for c in ("at", "source_at", "more"))
-            long = more > 0
-            places = np.unique(np.stack([np.append(row, row[long]), np.append(x, (x + more)[long]), np.append(y, (y + more)[long])], 1), axis=0)
+            x, y, long = matches >> 32, matches >> 1 & 0x7FFFFFFF, matches & 1 == 1
+            places = np.unique(np.stack([np.append(row, row[long]), np.append(x, x[long] + LONG - WORDS), np.append(y, y[long] + LONG - WORDS)], 1), axis=0)
             first = np.searchsorted(places[:, 0], np.arange(batch.num_rows + 1))
             owner, xs, ys = [], [], []
             for i, (start, end) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
@@ -333,16 +338,16 @@ def repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.record_batch([*(own[c] for c in ("key", "id", "source_key", "source_id")), *(pa.array(spans[:, i]) for i in range(5))],
                                   names=["key", "id", "source_key", "source_id", *SPANS])
 
-    packed = ["seeds", "docs", "ats", "repeats", "repeat_docs", "repeat_ats"]
+    packed = ["seeds", "docs", "ats", "repeated", "repeats", "repeat_docs", "repeat_ats"]
     message = pa.schema([("block", pa.int64()), ("keys", pa.list_(pa.int64())), ("size", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in packed)])
     # Stored, so that slices keep their numbers whatever is computed again.
     messages = stored(source.mapInArrow(find_seeds, "block long, keys array<long>, size int, bucket int, " + ", ".join(f"{c} binary" for c in packed)), "seeds")
     asked = messages.where("keys is null")
-    answers = asked.select("block", "size", "bucket", "seeds", "docs", "ats").groupBy("size", "bucket").applyInArrow(
-        first_occurrences, "block long, size int, bucket int, known binary, source_blocks binary, source_docs binary, source_ats binary")
-    matches = asked.drop("keys", "seeds").join(answers, ["block", "size", "bucket"]).mapInArrow(
-        find_matches, "block long, doc int, source_block long, source_doc int, at int, source_at int, more int")
-    pairs = matches.groupBy(OCCURRENCE).agg(F.collect_list(F.struct("at", "source_at", "more")).alias("matches")).where("size(matches) > 1 or matches[0].more > 0")
+    answers = asked.select("block", "size", "bucket", "seeds", "docs", "ats", "repeated").groupBy("size", "bucket").applyInArrow(
+        first_occurrences, "block long, size int, bucket int, " + ", ".join(f"{c} binary" for c in ANSWER))
+    matches = asked.select("block", "size", "bucket", "repeats", "repeat_docs", "repeat_ats").join(answers, ["block", "size", "bucket"]).mapInArrow(
+        find_matches, "block long, doc int, source_block long, source_doc int, match long")
+    pairs = matches.groupBy(OCCURRENCE).agg(F.collect_list("match").alias("matches")).where("size(matches) > 1 or matches[0] % 2 = 1")
     chained = pairs.mapInArrow(find_chains, "block long, doc int, source_block long, source_doc int, x array<int>, y array<int>").where(
         F.element_at("x", -1) - F.col("x")[0] + 2 * MARGIN >= min_words)
     keys = messages.where("keys is not null").select("block", F.posexplode("keys").alias("doc", "key"))

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dimforge.llm.repeated_passages import chains, chains_on_diagonal, repeated_passages
+from dimforge.llm.blocks import unpack
+from dimforge.llm.repeated_passages import chains, chains_on_diagonal, packed_seeds, repeated_passages
 
 RANDOM = random.Random(9)
 
@@ -70,3 +72,10 @@ def test_matches_on_one_diagonal_chain_as_the_tree_chains_them():
         # A cost that no sum of gaps turns into a whole number, so that there are no ties.
         by_tree = sorted(map(tuple, chains(x.tolist(), (x + 7).tolist(), 0.0203)))
         assert by_tree == sorted(tuple(range(*c)) for c in chains_on_diagonal(x, 0.0203))
+
+
+def test_seeds_travel_in_few_bytes():
+    rows = pa.record_batch({"text": [" ".join(prose(1000)) for _ in range(50)]})
+    seeds = next(packed_seeds(rows, 0, 1))["seeds"]
+    count = len(unpack(seeds, np.uint64))
+    assert count > 20_000 and len(seeds) < 3.5 * count
